@@ -55,12 +55,17 @@ def summary_counts(
     group_by: Sequence[str] = (),
     revenue: str = "revenue",
     date_column: str = "transaction_date",
+    with_details: bool = False,
 ) -> DataFrame:
     """Total, duplicate, negative-revenue and future-dated rows, optionally per group.
 
     ``negative_rows`` is NULL when the table has no ``revenue`` column and
     ``future_rows`` NULL when it has no ``date_column``.  Duplicates are counted
     within each group: total rows minus distinct whole rows, NULLs equal.
+
+    ``with_details`` adds, from the same aggregate, the NULL count of every
+    column (``null_<column>``), the range of ``date_column`` (``min_date``,
+    ``max_date``) and the latest ``load_date`` (``latest_load_date``).
     """
     group_by = list(group_by)
     copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
@@ -75,11 +80,22 @@ def summary_counts(
     else:
         future = F.lit(None).cast("bigint")
     total = F.coalesce(F.sum(n), F.lit(0)).cast("bigint")
+    details = []
+    if with_details:
+        details = [
+            F.coalesce(F.sum(F.when(F.col(c).isNull(), n).otherwise(0)), F.lit(0)).cast("bigint").alias(f"null_{c}")
+            for c in df.columns
+        ]
+        if _has(df, date_column):
+            details += [F.min(date_column).alias("min_date"), F.max(date_column).alias("max_date")]
+        if _has(df, "load_date"):
+            details.append(F.max("load_date").alias("latest_load_date"))
     aggregated = copies.groupBy(*group_by).agg(
         total.alias("total_rows"),
         (total - F.count(F.lit(1))).cast("bigint").alias("duplicate_rows"),
         negative.alias("negative_rows"),
         future.alias("future_rows"),
+        *details,
     )
     return aggregated.withColumn(
         "passed", ~((F.col("duplicate_rows") > 0) | (F.coalesce(F.col("negative_rows"), F.lit(0)) > 0))
@@ -162,6 +178,7 @@ def approx_distinct(
     rsd: float = 0.01,
     exact_below: int = 1000,
     name: str = "approx_distinct",
+    extra_aggs: Sequence = (),
 ) -> DataFrame:
     """Approximate distinct non-NULL values of ``column`` per group, exact for small counts.
 
@@ -169,10 +186,14 @@ def approx_distinct(
     with relative standard deviation ``rsd``).  Groups estimated below
     ``exact_below`` are recounted exactly; the recount only reads rows of those
     groups, whose few distinct values keep its shuffle of (group, value) pairs
-    small.
+    small.  ``extra_aggs`` are computed in the same first pass.
     """
     group_by = list(group_by)
-    estimates = df.groupBy(*group_by).agg(F.approx_count_distinct(F.col(column), rsd).cast("bigint").alias(name))
+    extra_aggs = list(extra_aggs)
+    estimates = df.groupBy(*group_by).agg(
+        F.approx_count_distinct(F.col(column), rsd).cast("bigint").alias(name), *extra_aggs
+    )
+    extra_names = [c for c in estimates.columns if c not in group_by and c != name]
     small = estimates.filter(F.col(name) < exact_below).select(*group_by)
     cond = [df[g].eqNullSafe(small[g]) for g in group_by]
     exact = (
@@ -182,7 +203,9 @@ def approx_distinct(
     )
     cond = [estimates[g].eqNullSafe(exact[g]) for g in group_by]
     return estimates.join(exact, cond, "left").select(
-        *[estimates[g] for g in group_by], F.coalesce(exact["_exact"], estimates[name]).alias(name)
+        *[estimates[g] for g in group_by],
+        F.coalesce(exact["_exact"], estimates[name]).alias(name),
+        *[estimates[c] for c in extra_names],
     )
 
 
