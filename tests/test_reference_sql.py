@@ -3,7 +3,7 @@
 import pytest
 from conftest import assert_same_rows, data_dir, register_views
 
-from terrace.plans import marts, quality, reference
+from terrace.plans import fact_loads, marts, quality, reference
 
 MART = {"business_performance_mart": "business_performance_mart"}
 
@@ -25,6 +25,9 @@ CASES = [
     (quality.orphan_key_report_job, "orphan_key_report", {}),
     (quality.dimension_duplicate_keys_job, "dimension_duplicate_keys", {}),
     (quality.fact_order_dedup_latest_job, "fact_order_dedup_latest", {}),
+    (fact_loads.fact_upsert_from_source_job, "fact_upsert_from_source", {}),
+    (fact_loads.source_fact_diff_job, "source_fact_diff", {}),
+    (fact_loads.refresh_business_marts_job, "fact_upsert_from_source", {}),
 ]
 
 
@@ -42,3 +45,24 @@ def test_quality_report_counts(spark, duck, scale):
     expected = duck.execute(reference.load("quality_report_counts")).fetchall()
     got = quality.quality_report_job(spark, data_dir(scale)).drop("checked_at")
     assert_same_rows(got, expected)
+
+
+def test_upsert_of_small_and_large_batches_agree(spark, duck):
+    from terrace.operators.upsert import upsert
+    from terrace.sources.tables import read_table
+
+    register_views(duck, data_dir())
+    fact = read_table(spark, data_dir(), "fact_transactions")
+    source = read_table(spark, data_dir(), "source_transactions").filter("load_date >= DATE'2024-10-01'")
+    expected = duck.execute(reference.query("fact_upsert_from_source")).fetchall()
+    shuffled = upsert(fact, source, ["order_id", "client_id"], ["load_date"], max_broadcast_rows=0)
+    assert_same_rows(shuffled, expected)
+
+
+def test_refresh_raises_when_gate_fails_and_skips_marts(spark, tmp_path):
+    from terrace.operators.quality import QualityGateFailed
+
+    with pytest.raises(QualityGateFailed) as err:
+        fact_loads.refresh_business_marts(spark, data_dir(), str(tmp_path / "refresh"))
+    assert err.value.refresh.mart is None
+    assert err.value.refresh.fact.count() > 0
