@@ -62,6 +62,12 @@ def profit(revenue: ColumnOrName = "revenue", cost: ColumnOrName = "cost") -> Co
     return _col(revenue) - _col(cost)
 
 
+# Below these magnitudes (in currency units) the quotient is formed in exact
+# integer-valued doubles; larger values take the decimal path.
+_FAST_NUMERATOR_LIMIT = 2_000_000_000
+_FAST_DENOMINATOR_LIMIT = 20_000_000_000_000
+
+
 def ratio_pct_half_up(
     num: ColumnOrName,
     den: ColumnOrName,
@@ -76,16 +82,35 @@ def ratio_pct_half_up(
     intermediate rounding: ``round(num * 100 / den, 2)`` on decimals first rounds
     the quotient to six digits and can then round a second time the wrong way.
     A zero or NULL denominator gives NULL.
+
+    Values of ordinary size are handled as integer units in doubles: every
+    intermediate stays below 2^53, where doubles hold integers exactly and the
+    floor of the quotient of two such integers is exact.  Larger values use
+    38-digit decimals.
     """
+    num, den = _col(num), _col(den)
     unit = 10**operand_scale
-    n = (_col(num) * F.lit(unit)).cast("decimal(38,0)")
-    d = (F.nullif(_col(den), F.lit(0)) * F.lit(unit)).cast("decimal(38,0)")
+    den_nz = F.nullif(den, F.lit(0))
+    fast = (F.abs(num) < F.lit(_FAST_NUMERATOR_LIMIT)) & (F.abs(den_nz) < F.lit(_FAST_DENOMINATOR_LIMIT))
+    # Integer units held in doubles: exact, since every value stays below 2^53.
+    n_f = F.rint(num.cast("double") * F.lit(float(unit)))
+    d_f = F.rint(den_nz.cast("double") * F.lit(float(unit)))
+    top_f = F.abs(n_f) * F.lit(float(2 * 100 * 10**scale)) + F.abs(d_f)
+    units_f = F.floor(top_f / (F.abs(d_f) * F.lit(2.0)))
+    signed_f = F.when((n_f < 0) != (d_f < 0), -units_f).otherwise(units_f)
+    fast_value = (signed_f.cast("double") / F.lit(float(10**scale))).cast(result_type)
+
+    n = (num * F.lit(unit)).cast("decimal(38,0)")
+    d = (den_nz * F.lit(unit)).cast("decimal(38,0)")
     twice_d = F.abs(d) * F.lit(2)
     # floor((|n| * 100 * 10^scale + |d| / 2) / |d|) in integers.
     top = F.abs(n) * F.lit(2 * 100 * 10**scale) + F.abs(d)
     units = ((top - top % twice_d) / twice_d).cast("decimal(38,0)")
     signed = F.when((n < 0) != (d < 0), -units).otherwise(units)
-    return (signed / F.lit(10**scale)).cast(result_type)
+    slow_value = (signed / F.lit(10**scale)).cast(result_type)
+    return F.when(den_nz.isNull() | num.isNull(), F.lit(None).cast(result_type)).when(fast, fast_value).otherwise(
+        slow_value
+    )
 
 
 def profit_margin_pct(

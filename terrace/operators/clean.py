@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 AUDIT_COLUMNS = ("load_date", "load_timestamp", "source_system", "load_type")
@@ -54,18 +54,16 @@ def keep_greatest_per_key(df: DataFrame, keys: Sequence[str], first: Sequence[st
     """One row per key: the row greatest by ``first`` then the remaining columns in table order.
 
     NULL sorts lowest in every position and NULL keys form one group.  The
-    winner is picked with ``max(struct(...))``, an ordinary aggregate, so each
-    task pre-combines its rows before the shuffle and a key holding a large
-    share of the rows never reaches one task whole.
+    winner is ``row_number() == 1`` over the key; Spark plans this as a
+    window group limit that keeps each task's best row per key *before* the
+    shuffle, so a key holding a large share of the rows never reaches one
+    task whole.
     """
     keys = list(keys)
     first = list(first)
     rest = [c for c in df.columns if c not in keys and c not in first]
-    ranked = F.max(F.struct(*[F.col(c) for c in first + rest])).alias("_winner")
-    picked = df.groupBy(*keys).agg(ranked)
-    return picked.select(*[F.col(k) for k in keys], *[F.col(f"_winner.{c}").alias(c) for c in first + rest]).select(
-        *df.columns
-    )
+    order = [F.col(c).desc_nulls_last() for c in first + rest]
+    return _first_in_order(df, keys, order)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], recency: str) -> DataFrame:
@@ -77,10 +75,13 @@ def keep_first_per_key(df: DataFrame, keys: Sequence[str], order_by: str) -> Dat
     """One row per key: the one with the lowest ``order_by`` value (first in the file)."""
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys and c != order_by]
-    picked = df.groupBy(*keys).agg(F.min(F.struct(F.col(order_by), *[F.col(c) for c in rest])).alias("_first"))
-    return picked.select(*[F.col(k) for k in keys], *[F.col(f"_first.{c}").alias(c) for c in [order_by] + rest]).select(
-        *df.columns
-    )
+    order = [F.col(order_by).asc_nulls_last()] + [F.col(c).asc_nulls_first() for c in rest]
+    return _first_in_order(df, keys, order)
+
+
+def _first_in_order(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
 # ---------------------------------------------------------------- audit columns

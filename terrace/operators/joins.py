@@ -1,10 +1,13 @@
-"""Dimension joins with a checked broadcast.
-
-A dimension is broadcast only after counting that it holds at most
-``max_broadcast_rows`` rows (the count stops reading at the bound, so the
-check costs at most that many rows).  Larger dimensions fall back to a
-shuffled join, which adaptive execution can still convert or split when a hot
-key makes one partition much larger than the rest.
+"""Dimension joins with a size-checked broadcast.
+
+By default the choice is Spark's: the planner broadcasts a side whose
+estimated size (from file statistics) is under
+``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution re-checks
+with the real shuffle sizes, turning a sort-merge join into a broadcast join
+or splitting skewed partitions when a hot key makes one much larger than the
+rest.  A caller that wants an explicit bound passes ``max_broadcast_rows``:
+the side is then broadcast only after counting that it holds at most that
+many rows (the count stops at the bound).
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ def left_join_dimension(
     dim: DataFrame,
     keys: Sequence[str],
     columns: Sequence[str],
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Left equi-join ``fact`` to the given ``columns`` of ``dim`` on ``keys``.
 
@@ -35,6 +38,6 @@ def left_join_dimension(
     k times in the dimension yields k rows, as a plain left join does.
     """
     side = dim.select(*keys, *columns)
-    if max_broadcast_rows > 0 and fits_broadcast(side, max_broadcast_rows):
+    if max_broadcast_rows and fits_broadcast(side, max_broadcast_rows):
         side = F.broadcast(side)
     return fact.join(side, list(keys), "left")

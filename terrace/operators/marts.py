@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from terrace.functions.columns import date_parts, growth_pct, is_completed, profit, profit_margin_pct
 from terrace.operators.clean import filter_date_range, latest_per_key, require_not_null
-from terrace.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, left_join_dimension
+from terrace.operators.joins import left_join_dimension
 
 MART_COLUMNS = (
     "order_id",
@@ -54,7 +54,7 @@ def enrich(
     clean: DataFrame,
     clients: DataFrame,
     products: DataFrame,
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Left-join client and product attributes and derive the mart measures."""
     joined = left_join_dimension(clean, clients, ["client_id"], CLIENT_ATTRIBUTES, max_broadcast_rows)
@@ -83,7 +83,7 @@ def business_mart(
     start=None,
     end=None,
     client_id: int | None = None,
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Cleaned, deduplicated and enriched fact rows: the business performance mart.
 

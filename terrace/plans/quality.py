@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.operators.clean import keep_greatest_per_key
-from terrace.operators.joins import fits_broadcast
 from terrace.operators.quality import (
     REPORT_SCHEMA,
     QualityGateFailed,
@@ -174,8 +173,6 @@ def orphan_key_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = []
     for dimension, table, key in (("client", "dim_clients", "client_id"), ("product", "dim_products", "product_id")):
         known = read_table(spark, data_dir, table).select(key).distinct().withColumn("_known", F.lit(True))
-        if fits_broadcast(known):
-            known = F.broadcast(known)
         keyed = fact.select(key).join(known, key, "left")
         unknown = F.col(key).isNotNull() & F.col("_known").isNull()
         parts.append(
