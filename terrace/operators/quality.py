@@ -175,7 +175,7 @@ def approx_distinct(
     df: DataFrame,
     group_by: Sequence[str],
     column: str,
-    rsd: float = 0.01,
+    rsd: float = 0.02,
     exact_below: int = 1000,
     name: str = "approx_distinct",
     extra_aggs: Sequence = (),
@@ -209,7 +209,7 @@ def approx_distinct(
     )
 
 
-def approx_profile(df: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+def approx_profile(df: DataFrame, rsd: float = 0.02, exact_below: int = 1000) -> DataFrame:
     """Per column: exact NULL count and approximate distinct count of non-NULL values.
 
     One pass computes every NULL count and HyperLogLog++ estimate.  Columns
