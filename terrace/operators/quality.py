@@ -232,6 +232,41 @@ def approx_profile(df: DataFrame, rsd: float = 0.02, exact_below: int = 1000) ->
     return df.sparkSession.createDataFrame(rows, "column_name string, null_count bigint, approx_distinct bigint")
 
 
+def validate_schema(df: DataFrame, expected: T.StructType) -> DataFrame:
+    """Compare a table with its expected schema, before it replaces or merges into Silver.
+
+    One row per column that is missing, unexpected or of another type.  For a
+    column of another type, ``failed_values`` counts the non-NULL values that
+    would not survive a cast to the expected type (one pass computes every
+    count); it is NULL for missing and unexpected columns.
+    """
+    actual = {f.name: f.dataType for f in df.schema.fields}
+    wanted = {f.name: f.dataType for f in expected.fields}
+    issues = []
+    for name, dtype in wanted.items():
+        if name not in actual:
+            issues.append((name, dtype.simpleString(), None, "missing"))
+        elif actual[name] != dtype:
+            issues.append((name, dtype.simpleString(), actual[name].simpleString(), "retyped"))
+    for name, dtype in actual.items():
+        if name not in wanted:
+            issues.append((name, None, dtype.simpleString(), "unexpected"))
+    retyped = [(name, wanted[name]) for name, _, _, issue in issues if issue == "retyped"]
+    failed = {}
+    if retyped:
+        row = df.agg(
+            *[
+                F.count_if(F.col(name).isNotNull() & F.col(name).try_cast(dtype).isNull()).alias(f"f{i}")
+                for i, (name, dtype) in enumerate(retyped)
+            ]
+        ).first()
+        failed = {name: row[f"f{i}"] for i, (name, _) in enumerate(retyped)}
+    rows = [(name, exp, act, issue, failed.get(name)) for name, exp, act, issue in issues]
+    return df.sparkSession.createDataFrame(
+        rows, "column_name string, expected_type string, actual_type string, issue string, failed_values bigint"
+    )
+
+
 def empty_report(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], REPORT_SCHEMA)
 

@@ -131,3 +131,18 @@ def test_processing_time_percentiles_rank_within_one_percent(spark, duck, scale)
             hi = sum(1 for x in vs if x <= v)
             # Some rank occupied by v lies within 1% of the count of the target rank.
             assert lo - 0.01 * len(vs) - 1 <= target <= hi + 0.01 * len(vs) + 1
+
+
+def test_validate_schema_lists_missing_unexpected_and_retyped_columns(spark):
+    from pyspark.sql import types as T
+
+    from terrace.operators.quality import validate_schema
+
+    df = spark.createDataFrame([("1", "x", 5), ("two", None, 6), (None, "y", 7)], "id string, note string, extra int")
+    expected = T.StructType(
+        [T.StructField("id", T.LongType()), T.StructField("note", T.StringType()), T.StructField("day", T.DateType())]
+    )
+    got = {r.column_name: r for r in validate_schema(df, expected).collect()}
+    assert got["id"].issue == "retyped" and got["id"].failed_values == 1
+    assert got["day"].issue == "missing" and got["extra"].issue == "unexpected"
+    assert "note" not in got
