@@ -6,6 +6,7 @@ the expressions stay inside whole-stage code generation.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -18,6 +19,15 @@ ColumnOrName = Column | str
 RETAIL_DATE_FORMATS = ("M/d/yyyy", "yyyy-MM-dd")
 
 
+def as_date(value) -> dt.date:
+    """A ``date`` from a date, a datetime or ISO text."""
+    if isinstance(value, dt.datetime):
+        return value.date()
+    if isinstance(value, dt.date):
+        return value
+    return dt.date.fromisoformat(str(value))
+
+
 def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from terrace.functions.columns import as_date
+
 AUDIT_COLUMNS = ("load_date", "load_timestamp", "source_system", "load_type")
 
 
@@ -23,9 +25,9 @@ def filter_date_range(df: DataFrame, column: str, start=None, end=None) -> DataF
     """
     cond = F.col(column).isNotNull()
     if start not in (None, ""):
-        cond = cond & (F.col(column) >= F.lit(_as_date(start)))
+        cond = cond & (F.col(column) >= F.lit(as_date(start)))
     if end not in (None, ""):
-        cond = cond & (F.col(column) <= F.lit(_as_date(end)))
+        cond = cond & (F.col(column) <= F.lit(as_date(end)))
     return df.filter(cond)
 
 
@@ -94,7 +96,7 @@ def add_audit_columns(
     base = df.drop(*[c for c in AUDIT_COLUMNS if c in df.columns])
     return base.withColumns(
         {
-            "load_date": F.lit(_as_date(load_date)),
+            "load_date": F.lit(as_date(load_date)),
             "load_timestamp": F.lit(load_timestamp).cast("timestamp"),
             "source_system": F.lit(source_system),
             "load_type": F.lit(load_type),
@@ -120,11 +122,3 @@ def preview(df: DataFrame, n: int = 5, order_by: Sequence[Column | str] = ()) ->
     """The first ``n`` rows in the given order (a top-n, not a full sort)."""
     ordered = df.orderBy(*order_by) if order_by else df
     return ordered.limit(n)
-
-
-def _as_date(value) -> dt.date:
-    if isinstance(value, dt.datetime):
-        return value.date()
-    if isinstance(value, dt.date):
-        return value
-    return dt.date.fromisoformat(str(value))

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from terrace.functions.columns import as_date
+
 REPORT_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType()),
@@ -75,7 +77,7 @@ def summary_counts(
     else:
         negative = F.lit(None).cast("bigint")
     if _has(df, date_column):
-        as_of_lit = F.lit(_as_date(as_of))
+        as_of_lit = F.lit(as_date(as_of))
         future = F.coalesce(F.sum(F.when(F.col(date_column) > as_of_lit, n).otherwise(0)), F.lit(0)).cast("bigint")
     else:
         future = F.lit(None).cast("bigint")
@@ -119,7 +121,7 @@ def quality_report(
     counts = summary_counts(df, as_of, (), revenue, date_column)
     return counts.select(
         F.lit(table_name).alias("table_name"),
-        F.lit(_as_date(load_date)).alias("load_date"),
+        F.lit(as_date(load_date)).alias("load_date"),
         "total_rows",
         "duplicate_rows",
         "negative_rows",
@@ -269,11 +271,3 @@ def validate_schema(df: DataFrame, expected: T.StructType) -> DataFrame:
 
 def empty_report(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], REPORT_SCHEMA)
-
-
-def _as_date(value) -> dt.date:
-    if isinstance(value, dt.datetime):
-        return value.date()
-    if isinstance(value, dt.date):
-        return value
-    return dt.date.fromisoformat(str(value))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from terrace.plans.medallion import ACCOUNT_COLUMNS, ACCOUNT_TABLE, new_layers
 from terrace.sinks.tables import raw_partitions_write
-from terrace.sources.extract import backfill_windows, change_window, extract_full, extract_window, since
+from terrace.sources.extract import backfill_windows, extract_full, extract_window, since
 from terrace.sources.tables import raw_partition_scan, raw_table_scan, read_table
 
 # Parameters of the example runs: the snapshot date, the extracted change
@@ -70,5 +70,3 @@ def raw_landing_by_load_date_job(spark: SparkSession, data_dir: str) -> DataFram
     landed = raw_table_scan(spark, layers.raw, "incremental", "source_transactions")
     return landed.groupBy("load_date").agg(F.count(F.lit(1)).alias("rows"))
 
-
-__all__ = ["change_window"]

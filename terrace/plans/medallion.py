@@ -26,7 +26,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrace.functions.columns import date_parts, full_name, profit, profit_margin_pct
+from terrace.functions.columns import as_date, date_parts, full_name, profit, profit_margin_pct
 from terrace.operators.clean import (
     AUDIT_COLUMNS,
     add_audit_columns,
@@ -38,7 +38,14 @@ from terrace.operators.clean import (
 from terrace.operators.upsert import plan_upsert
 from terrace.session import run_folder
 from terrace.sinks.runlog import LOAD_TYPES, RUN_LOG_SCHEMA, append_run
-from terrace.sinks.tables import current_version, path_exists, raw_partitions_write, read_current, register_table, replace_table
+from terrace.sinks.tables import (
+    current_version,
+    path_exists,
+    raw_partitions_write,
+    read_current,
+    register_table,
+    replace_table,
+)
 from terrace.sources.tables import raw_partition_path, raw_partition_scan, read_table
 
 log = logging.getLogger(__name__)
@@ -141,7 +148,7 @@ def land_raw_batches(changes: DataFrame, layers: Layers, table: str = ACCOUNT_TA
     """
     if dates is None:
         return raw_partitions_write(changes, layers.raw, "incremental", table, "load_date")
-    wanted = [_as_date(d) for d in dates]
+    wanted = [as_date(d) for d in dates]
     if not wanted:
         return f"{layers.raw}/incremental/{table}"
     path = raw_partitions_write(
@@ -179,7 +186,7 @@ def load_to_silver(
     """
     if load_type not in LOAD_TYPES:
         raise ValueError(f"unknown load type {load_type!r}")
-    load_date = _as_date(load_date)
+    load_date = as_date(load_date)
     batch, read_obs = counted(raw_partition_scan(spark, layers.raw, load_type, spec.table, load_date), "rows_read")
     stamped = add_audit_columns(batch, load_date, spec.source_system, load_type, now)
     plan = None
@@ -240,7 +247,7 @@ def run_medallion(
     A Gold failure leaves Silver updated.  Returns the appended log row.
     """
     now = now or utc_now()
-    load_date = _as_date(load_date)
+    load_date = as_date(load_date)
     try:
         silver = load_to_silver(spark, layers, spec, load_date, load_type, now)
         load_to_gold(spark, layers, spec, silver)
@@ -256,7 +263,7 @@ def replay_batches(spark: SparkSession, layers: Layers, spec: TableLoad, dates:
     The Silver name is registered once, after the last batch.
     """
     silver = None
-    for d in sorted(_as_date(x) for x in dates):
+    for d in sorted(as_date(x) for x in dates):
         silver = load_to_silver(spark, layers, spec, d, "incremental", now, register=False)
     path = current_version(spark, layers.silver, spec.table)
     if path is None:
@@ -294,7 +301,7 @@ def latest_status(runs: DataFrame) -> DataFrame:
 
 def daily_candidates(specs: DataFrame, start, end, load_type: str = "incremental") -> DataFrame:
     """Every spec of ``load_type`` paired with each day from ``start`` to ``end``."""
-    days = F.explode(F.sequence(F.lit(_as_date(start)), F.lit(_as_date(end)), F.expr("INTERVAL 1 DAY")))
+    days = F.explode(F.sequence(F.lit(as_date(start)), F.lit(as_date(end)), F.expr("INTERVAL 1 DAY")))
     return specs.filter(F.col("load_type") == load_type).select("table_name", days.alias("load_date"), "load_type")
 
 
@@ -306,7 +313,7 @@ def pending_batches(candidates: DataFrame, runs: DataFrame) -> DataFrame:
 
 def days_to_rerun(runs: DataFrame, table: str, load_type: str, start, end) -> DataFrame:
     """Days whose latest logged status is FAILED (ties: SUCCESS counts) or that never ran."""
-    days = F.explode(F.sequence(F.lit(_as_date(start)), F.lit(_as_date(end)), F.expr("INTERVAL 1 DAY")))
+    days = F.explode(F.sequence(F.lit(as_date(start)), F.lit(as_date(end)), F.expr("INTERVAL 1 DAY")))
     calendar = runs.sparkSession.range(1).select(days.alias("load_date"))
     status = latest_status(runs.filter((F.col("table_name") == table) & (F.col("load_type") == load_type)))
     ok = status.filter(F.col("last_status") == "SUCCESS").select("load_date")
@@ -320,7 +327,7 @@ def silver_full_load_job(spark: SparkSession, data_dir: str, load_date=EXAMPLE_L
     """Full load of one dated raw batch of account changes into Silver."""
     layers = new_layers(spark, "medallion")
     changes = read_table(spark, data_dir, ACCOUNT_TABLE)
-    raw = changes.filter(F.col("load_date") == F.lit(_as_date(load_date)))
+    raw = changes.filter(F.col("load_date") == F.lit(as_date(load_date)))
     raw_partitions_write(raw, layers.raw, "full_load", ACCOUNT_TABLE, "load_date")
     spec = account_load(spark, data_dir, with_seed=False)
     return load_to_silver(spark, layers, spec, load_date, "full_load", utc_now())
@@ -416,7 +423,7 @@ def raw_silver_reconciliation_job(spark: SparkSession, data_dir: str, load_date=
     """Check that the full-loaded Silver of one day holds exactly that raw batch."""
     silver = silver_full_load_job(spark, data_dir, load_date)
     changes = read_table(spark, data_dir, ACCOUNT_TABLE)
-    source = changes.filter(F.col("load_date") == F.lit(_as_date(load_date))).select(*ACCOUNT_COLUMNS)
+    source = changes.filter(F.col("load_date") == F.lit(as_date(load_date))).select(*ACCOUNT_COLUMNS)
     return reconcile(source, drop_audit_columns(silver).select(*ACCOUNT_COLUMNS))
 
 
@@ -497,22 +504,3 @@ def schema_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "old_type",
         "new_type",
     )
-
-
-def _as_date(value) -> dt.date:
-    if isinstance(value, dt.datetime):
-        return value.date()
-    if isinstance(value, dt.date):
-        return value
-    return dt.date.fromisoformat(str(value))
-
-
-__all__ = [
-    "AUDIT_COLUMNS",
-    "Layers",
-    "TableLoad",
-    "gold_accounts",
-    "load_to_gold",
-    "load_to_silver",
-    "run_medallion",
-]

@@ -10,11 +10,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terrace.functions.columns import as_date
 from terrace.operators.clean import keep_greatest_per_key
 from terrace.operators.quality import (
     REPORT_SCHEMA,
     QualityGateFailed,
-    _as_date,
     approx_distinct,
     approx_profile,
     date_range,
@@ -75,7 +75,7 @@ def check_table(
     row = summary_counts(df, as_of, with_details=True).first().asDict()
     report_row = {
         "table_name": table_name,
-        "load_date": _as_date(load_date),
+        "load_date": as_date(load_date),
         "total_rows": row["total_rows"],
         "duplicate_rows": row["duplicate_rows"],
         "negative_rows": row["negative_rows"],
