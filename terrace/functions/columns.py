@@ -28,6 +28,34 @@ def as_date(value) -> dt.date:
     return dt.date.fromisoformat(str(value))
 
 
+def ntz_literal(value) -> Column:
+    """A TIMESTAMP_NTZ literal from a datetime, a date or ISO text, whatever the time zones."""
+    if isinstance(value, dt.datetime):
+        text = value.replace(tzinfo=None).isoformat(sep=" ")
+    elif isinstance(value, dt.date):
+        text = f"{value.isoformat()} 00:00:00"
+    else:
+        text = str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def ntz_to_instant(c: ColumnOrName) -> Column:
+    """Read a wall-clock TIMESTAMP_NTZ as that instant in UTC (a TIMESTAMP), independent of the session zone.
+
+    Streaming watermarks and event-time windows need TIMESTAMP columns; this
+    keeps daily windows on wall-clock midnights.
+    """
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", ntz_literal(_EPOCH_NTZ), _col(c)))
+
+
+def instant_to_ntz(c: ColumnOrName) -> Column:
+    """The inverse of ``ntz_to_instant``: a UTC instant as a wall-clock TIMESTAMP_NTZ."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(c)), ntz_literal(_EPOCH_NTZ))
+
+
 def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

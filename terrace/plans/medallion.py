@@ -26,7 +26,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrace.functions.columns import as_date, date_parts, full_name, profit, profit_margin_pct
+from terrace.functions.columns import as_date, date_parts, full_name, ntz_literal, profit, profit_margin_pct
 from terrace.operators.clean import (
     AUDIT_COLUMNS,
     add_audit_columns,
@@ -429,7 +429,7 @@ def raw_silver_reconciliation_job(spark: SparkSession, data_dir: str, load_date=
 
 def account_state_as_of_job(spark: SparkSession, data_dir: str, as_of=dt.datetime(2024, 2, 15)) -> DataFrame:
     """State of every account as of an instant, from Silver and the change extracts."""
-    cutoff = F.lit(as_of).cast("timestamp_ntz")
+    cutoff = ntz_literal(as_of)
     silver = read_table(spark, data_dir, "accounts_silver").select(*ACCOUNT_COLUMNS)
     changes = read_table(spark, data_dir, ACCOUNT_TABLE).select(*ACCOUNT_COLUMNS)
     candidates = silver.unionByName(changes).filter(F.col("last_updated_date") < cutoff)

@@ -18,6 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from terrace.functions.columns import ntz_literal
 from terrace.sinks.tables import raw_partition_write, raw_partitions_write
 
 
@@ -31,8 +32,9 @@ def _ts(value) -> dt.datetime:
 
 def _ntz_literal(value, like: str):
     """A literal of the same timestamp flavour as the column type ``like``."""
-    lit = F.lit(_ts(value))
-    return lit.cast("timestamp_ntz") if like == "timestamp_ntz" else lit
+    if like == "timestamp_ntz":
+        return ntz_literal(_ts(value))
+    return F.lit(_ts(value))
 
 
 def change_window(df: DataFrame, column: str, start, end) -> DataFrame:
