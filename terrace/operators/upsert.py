@@ -65,11 +65,14 @@ def plan_upsert(
     recency: Sequence[str] = (),
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
     cache_winners: bool = True,
+    batch_rows: int | None = None,
 ) -> UpsertPlan:
     """The target after merging ``batch`` on ``keys`` (see the module rules).
 
     The batch must carry every target column; extra batch columns are ignored.
     With ``cache_winners`` the small-batch plan computes the winners once.
+    ``batch_rows``, when the caller already knows the batch size, replaces the
+    counting job of the size check.
     """
     keys = list(keys)
     missing = [c for c in target.columns if c not in batch.columns]
@@ -80,7 +83,11 @@ def plan_upsert(
     null_keyed = batch.filter(~_all_keys_present(keys))
     cached = []
     # The batch bounds the winners, and counting it needs no shuffle.
-    if max_broadcast_rows > 0 and fits_broadcast(batch, max_broadcast_rows):
+    if batch_rows is not None:
+        small = max_broadcast_rows > 0 and batch_rows <= max_broadcast_rows
+    else:
+        small = max_broadcast_rows > 0 and fits_broadcast(batch, max_broadcast_rows)
+    if small:
         if cache_winners:
             winners = winners.persist()
             cached.append(winners)

@@ -178,11 +178,14 @@ def load_to_silver(
     load_type: str,
     now: dt.datetime,
     register: bool = True,
+    batch_rows: int | None = None,
 ) -> DataFrame:
     """Stamp one dated raw batch and replace (full load) or merge into (incremental) Silver.
 
     Reads exactly one raw folder.  An incremental load with no Silver yet (and
-    no seed) makes the stamped batch the Silver table, unmerged.
+    no seed) makes the stamped batch the Silver table, unmerged.  ``batch_rows``
+    (the batch size, when known) lets the merge choose its plan without a
+    counting job.
     """
     if load_type not in LOAD_TYPES:
         raise ValueError(f"unknown load type {load_type!r}")
@@ -199,7 +202,7 @@ def load_to_silver(
         if current is None:
             result = stamped
         else:
-            plan = plan_upsert(current, stamped, spec.keys, spec.recency)
+            plan = plan_upsert(current, stamped, spec.keys, spec.recency, batch_rows=batch_rows)
             result = plan.result
     try:
         path = replace_table(result, layers.silver, spec.table)
@@ -257,14 +260,25 @@ def run_medallion(
     return append_run(spark, layers.run_log, spec.table, load_date, "SUCCESS", now, load_type)
 
 
-def replay_batches(spark: SparkSession, layers: Layers, spec: TableLoad, dates: Sequence, now: dt.datetime) -> DataFrame:
+def replay_batches(
+    spark: SparkSession,
+    layers: Layers,
+    spec: TableLoad,
+    dates: Sequence,
+    now: dt.datetime,
+    batch_rows: dict | None = None,
+) -> DataFrame:
     """Apply incremental batches one at a time in ascending date order; Silver is written after each.
 
-    The Silver name is registered once, after the last batch.
+    The Silver name is registered once, after the last batch.  ``batch_rows``
+    maps dates to batch sizes when they are known.
     """
     silver = None
+    sizes = batch_rows or {}
     for d in sorted(as_date(x) for x in dates):
-        silver = load_to_silver(spark, layers, spec, d, "incremental", now, register=False)
+        silver = load_to_silver(
+            spark, layers, spec, d, "incremental", now, register=False, batch_rows=sizes.get(d)
+        )
     path = current_version(spark, layers.silver, spec.table)
     if path is None:
         return spec.seed_silver
@@ -359,8 +373,9 @@ def medallion_replay_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = new_layers(spark, "medallion")
     changes = read_table(spark, data_dir, ACCOUNT_TABLE)
     land_raw_batches(changes, layers)
-    dates = [r[0] for r in changes.select("load_date").distinct().orderBy("load_date").collect()]
-    return replay_batches(spark, layers, account_load(spark, data_dir), dates, utc_now())
+    # One small aggregate lists the batch dates and their sizes (one row per day).
+    sizes = {r[0]: r[1] for r in changes.groupBy("load_date").count().collect()}
+    return replay_batches(spark, layers, account_load(spark, data_dir), sorted(sizes), utc_now(), sizes)
 
 
 def medallion_rerun_failed_days_job(
