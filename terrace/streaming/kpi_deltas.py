@@ -20,13 +20,11 @@ includes, so a micro-batch replayed after a failure is not added twice.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from terrace.functions.columns import date_parts, is_completed, profit, profit_margin_pct
 from terrace.operators.clean import filter_date_range
@@ -38,44 +36,39 @@ from terrace.streaming.common import drain, file_stream, landed_schema
 GROUP = ("client_name", "year", "month", "quarter")
 
 
-def _rank(row: tuple, order: list[int]) -> tuple:
-    """Sort key of a row: the given positions in order, NULL lowest."""
-    return tuple((row[i] is not None, row[i]) for i in order)
-
-
-def _python_value(kind):
-    """Converter from a pandas cell to the Python value of a Spark type (NaN and NaT are NULL)."""
-    integral = isinstance(kind, (T.LongType, T.IntegerType, T.ShortType, T.ByteType))
-
-    def convert(v):
-        if v is None or v is pd.NaT or (isinstance(v, float) and pd.isna(v)):
-            return None
-        return int(v) if integral else v
-
-    return convert
-
-
 def survivor_deltas(row_type: T.StructType, recency: str = "load_date"):
-    """The state function: keep the best row per order and emit signed changes."""
+    """The state function: keep the best row per order and emit signed changes.
+
+    The returned function refers only to its closure and to pandas, so it is
+    shipped to the Python workers by value and needs no import of this package
+    there.
+    """
     columns = [f.name for f in row_type.fields]
-    converters = [_python_value(f.dataType) for f in row_type.fields]
+    integral = [isinstance(f.dataType, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)) for f in row_type.fields]
     rest = [i for i, c in enumerate(columns) if c not in ("order_id", recency)]
     order = [columns.index(recency)] + rest
 
-    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def update(key, batches, state):
+        def value(v, whole):
+            # NaN and NaT are NULL; integer columns come back as floats when they hold NULLs.
+            if v is None or v is pd.NaT or (isinstance(v, float) and v != v):
+                return None
+            return int(v) if whole else v
+
+        def rank(row):
+            return tuple((row[i] is not None, row[i]) for i in order)
+
         best = tuple(state.get) if state.exists else None
         old = best
         for pdf in batches:
             for raw in pdf[columns].itertuples(index=False, name=None):
-                row = tuple(conv(v) for conv, v in zip(converters, raw))
-                if best is None or _rank(row, order) > _rank(best, order):
+                row = tuple(value(v, whole) for v, whole in zip(raw, integral))
+                if best is None or rank(row) > rank(best):
                     best = row
         if best is None or best == old:
             return
         state.update(best)
-        out = []
-        if old is not None:
-            out.append((-1, *old))
+        out = [(-1, *old)] if old is not None else []
         out.append((1, *best))
         yield pd.DataFrame(out, columns=["_sign", *columns])
 
