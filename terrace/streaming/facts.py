@@ -100,6 +100,7 @@ def stream_quality_monitor(
     revenue: str = "revenue",
     date_column: str = "transaction_date",
     max_files_per_trigger: int | None = 3,
+    arrival_delay: str | None = None,
 ) -> DataFrame:
     """The quality report of a table arriving as a stream, duplicates counted across batches.
 
@@ -107,11 +108,22 @@ def stream_quality_monitor(
     writes the rows whose counts changed to a folder named by its batch id.
     The report takes the final count of each distinct row, so duplicates
     spread over micro-batches are counted once each and restarts change nothing.
+
+    The state holds one entry per distinct row.  When files arrive in
+    ``load_date`` order, ``arrival_delay`` (e.g. ``"3 days"``) sets a watermark
+    on the load date so that entries of days that can no longer receive copies
+    are dropped; without it (the default) the input may arrive in any order.
     """
     schema = landed_schema(spark, landed)
     stream = file_stream(spark, landed, schema, max_files_per_trigger)
     columns = stream.columns
-    counts = stream.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    keys = list(columns)
+    if arrival_delay:
+        stream = stream.withColumn("_arrival", F.col("load_date").cast("timestamp")).withWatermark(
+            "_arrival", arrival_delay
+        )
+        keys.append("_arrival")
+    counts = stream.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies")).select(*columns, "_copies")
 
     def write_updates(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{root}/row_counts/batch_id={batch_id}")
