@@ -1,20 +1,9 @@
-import os
 import tempfile
 
 import pytest
 
 from terrace.session import local_session
 
-from rowcheck import TABLES, assert_same_rows, normalized, register_views
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(scale: str = "sf0.01") -> str:
-    return os.path.join(data_root(), scale)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -33,5 +22,3 @@ def duck():
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     return con
-
-

@@ -18,6 +18,10 @@ TABLES = (
 )
 
 
+def data_dir(scale: str = "sf0.01") -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def register_views(con, directory: str) -> None:
     for t in TABLES:
         path = os.path.join(directory, f"{t}.parquet")

@@ -2,7 +2,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from conftest import assert_same_rows, data_dir, register_views
+from rowcheck import assert_same_rows, data_dir, register_views
 
 from terrace.operators.marts import MART_COLUMNS, business_mart, monthly_kpis
 from terrace.plans import marts, reference

@@ -3,7 +3,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
-from conftest import assert_same_rows, data_dir, register_views
+from rowcheck import assert_same_rows, data_dir, register_views
 
 from terrace.operators.upsert import upsert
 from terrace.plans import extracts, medallion, reference

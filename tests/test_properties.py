@@ -1,6 +1,6 @@
 import datetime as dt
 
-from conftest import assert_same_rows, data_dir, register_views
+from rowcheck import assert_same_rows, data_dir, register_views
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 

@@ -2,7 +2,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from conftest import data_dir, register_views
+from rowcheck import data_dir, register_views
 
 from terrace.operators.quality import QualityGateFailed, approx_distinct, null_profile
 from terrace.plans import quality

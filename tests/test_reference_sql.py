@@ -1,7 +1,7 @@
 """Every job that has reference SQL returns exactly the rows DuckDB computes."""
 
 import pytest
-from conftest import assert_same_rows, data_dir, register_views
+from rowcheck import assert_same_rows, data_dir, register_views
 
 from terrace.plans import fact_loads, marts, quality, reference
 
