@@ -2,3 +2,10 @@
 
 Nothing outside this package imports it, so it can be left out of an install.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run in tasks travel whole, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
