@@ -54,17 +54,21 @@ def eights(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data) - 7, np.dtype("<u8"), data, strides=(1,))
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for each word, without regard to A-Z or a-z, and the row it stands in."""
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts and ends; rows end words too."""
     inside = np.zeros(len(data) + 2, bool)
     np.logical_not((data == 32) | ((data - np.uint8(9)) < 5), out=inside[1:-1])
     starts = inside[1:] & ~inside[:-1]
     ends = inside[:-1] & ~inside[1:]
-    # A word also starts and ends where a row does.
     joints = offsets[1:-1]
     joints = joints[inside[joints] & inside[joints + 1]]
     starts[joints] = ends[joints] = True
-    starts, ends = np.flatnonzero(starts), np.flatnonzero(ends)
+    return np.flatnonzero(starts), np.flatnonzero(ends)
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for each word, without regard to A-Z or a-z, and the row it stands in."""
+    starts, ends = word_spans(data, offsets)
     text = folded(data)
     loads, length = eights(text), ends - starts
     hashes = mixed_bits((loads[starts] & _MASK[np.minimum(length, 8)]) + length.astype(_U) * _STEP)

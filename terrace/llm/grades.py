@@ -16,22 +16,35 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrace.llm.bytetext import slices, word_hashes
+from terrace.llm.bytetext import slices, word_hashes, word_spans
 from terrace.llm.common import documents
 from terrace.sources.tables import read_table
 
 _BITS = 18
 #: Rated texts that the model learns from: those whose ids have the least hashes.
-SAMPLE = 10_000
+SAMPLE = 6_000
 #: Words in fewer of the sampled texts have no weight.
 LEAST_TEXTS = 4
+#: A text stutters when more than this share of its words repeat the one before.
+_STUTTER = 0.2
+_ALPHANUMERIC = np.array([chr(i).isalnum() for i in range(128)] + [True] * 128)
 
 
 def features(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """First row, rows and hashed words of some texts at a time; a word counts once a text."""
+    """First row, rows and hashed features of some texts at a time; a feature counts once a text.
+
+    Features are the words, the pairs of marks that words end with, and whether
+    many words repeat the one before.
+    """
     for first, data, offsets in slices(texts):
         words, rows = word_hashes(data, offsets)
-        keys = np.unique((rows.astype(np.uint64) << np.uint64(_BITS)) | (words >> np.uint64(64 - _BITS)))
+        starts, ends = word_spans(data, offsets)
+        marks = (data[ends - 1] < 128) & ~_ALPHANUMERIC[data[ends - 1]] & (data[ends - 1] == data[ends - 2]) & (ends - starts > 1)
+        same = np.bincount(rows[1:][(words[1:] == words[:-1]) & (rows[1:] == rows[:-1])], minlength=len(offsets))
+        again = np.flatnonzero(same > _STUTTER * np.bincount(rows, minlength=len(offsets)))
+        owners = np.concatenate([rows, rows[marks], again]).astype(np.uint64)
+        hashed = np.concatenate([words >> np.uint64(64 - _BITS), data[ends[marks] - 1].astype(np.uint64), np.zeros(len(again), np.uint64)])
+        keys = np.unique((owners << np.uint64(_BITS)) | hashed)
         yield first, (keys >> np.uint64(_BITS)).astype(np.int64), (keys & np.uint64((1 << _BITS) - 1)).astype(np.int64)
 
 
@@ -58,9 +71,11 @@ class GradeModel:
         return out
 
 
-def fit_grades(rows: np.ndarray, words: np.ndarray, grades: np.ndarray, epochs: int = 150, rate: float = 0.1, decay: float = 1e-4) -> GradeModel:
+def fit_grades(rows: np.ndarray, words: np.ndarray, grades: np.ndarray, epochs: int = 200, rate: float = 0.1, penalty: float = 1e-4) -> GradeModel:
     """Adam on the likelihood of ``grades``; text ``rows[i]`` holds ``words[i]``.
 
+    Weights are 0 or less: a word can only speak against a text. Short texts
+    would otherwise fall behind for want of words that speak for them.
     The steps between thresholds are exponentials, which keeps them in order.
     """
     n, top = len(grades), int(grades.max())
@@ -86,10 +101,11 @@ def fit_grades(rows: np.ndarray, words: np.ndarray, grades: np.ndarray, epochs:
         by_threshold[i, grades + 1] -= slope[i, grades + 1] / likely / n
         by_threshold = by_threshold.sum(axis=0)[1:-1]
         tails = np.cumsum(by_threshold[::-1])[::-1]
-        change = np.concatenate([np.bincount(at, by_score[rows], len(used)) + decay * weights, tails[:1], tails[1:] * gaps])
+        change = np.concatenate([np.bincount(at, by_score[rows], len(used)) + penalty * np.sign(weights), tails[:1], tails[1:] * gaps])
         mean += 0.1 * (change - mean)
         square += 0.01 * (change * change - square)
         x = x - rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)
+        x[: len(used)] = np.minimum(x[: len(used)], 0)
     model = np.zeros(1 << _BITS, np.float32)
     model[used] = x[: len(used)]
     return GradeModel(model, x[len(used)] + np.append(0, np.cumsum(np.exp(x[len(used) + 1 :]))))
@@ -141,7 +157,7 @@ def graded(text: Column, model: GradeModel | None) -> Column:
     return F.when(text.rlike(r"[^\x20\x09-\x0D]"), F.arrow_udf(grade, "expected_grade double, p_top double")(text)).otherwise(nothing)
 
 
-def text_grades_job(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+def text_grades_job(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
     """Expected grade of every document, and whether it is likely to have the top grade.
 
     The ratings give a text one point for quality and one for not being toxic.
