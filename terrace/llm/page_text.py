@@ -98,13 +98,13 @@ class PageWeights:
 
     word: float = 1.0
     tags: dict[str, float] = field(default_factory=dict)
-    other: float = -2.0
+    other: float = -1.0
 
     @classmethod
     def learn(cls, pages: Iterable[str]) -> PageWeights:
         """Log odds of standing inside an article, where the pages' markup names one.
 
-        They are at least 0.1 for words and between -2 and -0.1 for tags, so
+        They are at least 0.1 for words and between -1 and -0.1 for tags, so
         that a link or a list does not split an article.
         """
         inside, outside = Counter(), Counter()
@@ -114,7 +114,7 @@ class PageWeights:
         if not inside:
             return cls()
         odds = {tag: math.log((inside[tag] + 1) / (outside[tag] + 1)) for tag in inside | outside}
-        return cls(max(odds.pop("", 1.0), 0.1), {t: min(max(o, -2.0), -0.1) for t, o in odds.items()})
+        return cls(max(odds.pop("", 1.0), 0.1), {t: min(max(o, -1.0), -0.1) for t, o in odds.items()})
 
     def region(self, found: list[Piece]) -> tuple[int, int]:
         """First and last + 1 of the pieces with the greatest sum; of equal sums the first.

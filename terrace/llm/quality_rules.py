@@ -29,10 +29,10 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 
 @dataclass(frozen=True)
 class Rule:
-    """Votes poor where ``share`` is above ``poor``, good where it is at most ``good``, else abstains.
+    """Votes poor where ``share`` is above ``poor``; votes good where it is at most ``good``, else abstains.
 
-    Most rules know only one fault: its absence says little about quality, so
-    they have no ``good`` and abstain then.
+    A rule that knows one fault has no ``good``: the fault's absence says
+    little about quality, so it abstains then.
     """
 
     name: str
