@@ -190,7 +190,7 @@ def load_to_silver(
     if load_type not in LOAD_TYPES:
         raise ValueError(f"unknown load type {load_type!r}")
     load_date = as_date(load_date)
-    batch, read_obs = counted(raw_partition_scan(spark, layers.raw, load_type, spec.table, load_date), "rows_read")
+    batch = raw_partition_scan(spark, layers.raw, load_type, spec.table, load_date)
     stamped = add_audit_columns(batch, load_date, spec.source_system, load_type, now)
     plan = None
     if load_type == "full_load":
@@ -212,7 +212,7 @@ def load_to_silver(
     if register:
         register_silver(spark, layers, spec.table, path)
     silver = spark.read.parquet(path)
-    spec.counts["rows_read"] = read_obs.get["rows"]
+    spec.counts["rows_read"] = batch.count()
     log.info(
         "silver %s: batch %s (%s) of %d rows written to %s",
         spec.table,

@@ -198,3 +198,14 @@ def test_upsert_or_create_creates_then_merges(spark, tmp_path):
     second = spark.createDataFrame([(1, "b"), (2, "c")], KV)
     got = sorted(tuple(r) for r in spark_read(upsert_or_create(second, root, "kv", ["k"])).collect())
     assert got == [(1, "b"), (1, "b"), (2, "c")]
+
+
+def test_rows_read_counts_a_large_batch_in_full(spark, tmp_path):
+    layers = medallion.Layers(str(tmp_path))
+    batch = spark.range(600_000).selectExpr("id", "id AS v")
+    batch.write.parquet(f"{layers.raw}/incremental/large/load_date=2024-01-02")
+    now = dt.datetime(2024, 1, 3)
+    seed = medallion.add_audit_columns(batch.limit(5), dt.date(2024, 1, 1), "test", "full_load", now)
+    spec = medallion.TableLoad("large", ["id"], seed_silver=seed)
+    silver = medallion.load_to_silver(spark, layers, spec, "2024-01-02", "incremental", now, register=False)
+    assert spec.counts["rows_read"] == silver.count() == 600_000
