@@ -79,6 +79,14 @@ def test_near_duplicates_form_classes(spark, no_docs):
     assert near_duplicates.drop_near_duplicates(no_docs).count() == 0
 
 
+def test_bitmap_passes_every_member_and_few_others(spark):
+    every = spark.range(4000).select(F.col("id"), near_duplicates.text_key(F.col("id").cast("string")).alias("node"))
+    members = every.where("id % 10 = 0").select("node")
+    found = {r.id for r in every.where(near_duplicates.may_be_in(members, F.col("node"))).collect()}
+    assert found >= set(range(0, 4000, 10)) and len(found) < 410
+    assert every.where(near_duplicates.may_be_in(members.limit(0), F.col("node"))).count() == 0
+
+
 def test_components_follow_long_chains(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 102), (101, 102)]
     links = spark.createDataFrame(edges, "a long, b long")
