@@ -1,13 +1,10 @@
-"""Dimension joins with a size-checked broadcast.
+"""Dimension joins.
 
-By default the choice is Spark's: the planner broadcasts a side whose
-estimated size (from file statistics) is under
-``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution re-checks
-with the real shuffle sizes, turning a sort-merge join into a broadcast join
-or splitting skewed partitions when a hot key makes one much larger than the
-rest.  A caller that wants an explicit bound passes ``max_broadcast_rows``:
-the side is then broadcast only after counting that it holds at most that
-many rows (the count stops at the bound).
+The choice of join is Spark's: the planner broadcasts a side whose estimated
+size (from file statistics) is under ``spark.sql.autoBroadcastJoinThreshold``,
+and adaptive execution re-checks with the real shuffle sizes, turning a
+sort-merge join into a broadcast join or splitting skewed partitions when a
+hot key makes one much larger than the rest.
 """
 
 from __future__ import annotations
@@ -15,30 +12,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Row bound for an explicit broadcast: about 50 MB at the width of a fact row.
-DEFAULT_MAX_BROADCAST_ROWS = 500_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
 
 def left_join_dimension(
     fact: DataFrame,
     dim: DataFrame,
     keys: Sequence[str],
     columns: Sequence[str],
-    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Left equi-join ``fact`` to the given ``columns`` of ``dim`` on ``keys``.
 
     Unmatched and NULL keys keep the fact row with NULL attributes; a key listed
     k times in the dimension yields k rows, as a plain left join does.
     """
-    side = dim.select(*keys, *columns)
-    if max_broadcast_rows and fits_broadcast(side, max_broadcast_rows):
-        side = F.broadcast(side)
-    return fact.join(side, list(keys), "left")
+    return fact.join(dim.select(*keys, *columns), list(keys), "left")

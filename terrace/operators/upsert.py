@@ -10,13 +10,10 @@ Rules:
 * A NULL in any key column never matches: every such batch row is inserted.
 * Nothing is deleted; target rows whose key is absent from the batch stay.
 
-Two physical plans give the same rows:
-
-* a small batch (checked row count) is broadcast: the target is streamed
-  through a broadcast hash join and is never shuffled; the winners are
-  persisted because the plan uses them twice (update and insert);
-* a large batch is full-outer joined with the target on the keys: one
-  shuffle of both sides.
+The winners are persisted because the plan uses them twice (update and
+insert).  Spark picks the joins from the size of the winners in bytes: a small
+batch is broadcast and the target is never shuffled, a large one is joined by
+a shuffle on the keys.
 """
 
 from __future__ import annotations
@@ -28,7 +25,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrace.operators.clean import keep_greatest_per_key
-from terrace.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, fits_broadcast
 
 _MATCH = "_batch_row"
 
@@ -63,16 +59,12 @@ def plan_upsert(
     batch: DataFrame,
     keys: Sequence[str],
     recency: Sequence[str] = (),
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
     cache_winners: bool = True,
-    batch_rows: int | None = None,
 ) -> UpsertPlan:
     """The target after merging ``batch`` on ``keys`` (see the module rules).
 
     The batch must carry every target column; extra batch columns are ignored.
-    With ``cache_winners`` the small-batch plan computes the winners once.
-    ``batch_rows``, when the caller already knows the batch size, replaces the
-    counting job of the size check.
+    With ``cache_winners`` the winners are computed once.
     """
     keys = list(keys)
     missing = [c for c in target.columns if c not in batch.columns]
@@ -82,18 +74,10 @@ def plan_upsert(
     winners = batch_winners(batch, keys, recency)
     null_keyed = batch.filter(~_all_keys_present(keys))
     cached = []
-    # The batch bounds the winners, and counting it needs no shuffle.
-    if batch_rows is not None:
-        small = max_broadcast_rows > 0 and batch_rows <= max_broadcast_rows
-    else:
-        small = max_broadcast_rows > 0 and fits_broadcast(batch, max_broadcast_rows)
-    if small:
-        if cache_winners:
-            winners = winners.persist()
-            cached.append(winners)
-        merged = _upsert_broadcast(target, winners, keys)
-    else:
-        merged = _upsert_shuffled(target, winners, keys)
+    if cache_winners:
+        winners = winners.persist()
+        cached.append(winners)
+    merged = _merged(target, winners, keys)
     return UpsertPlan(merged.unionByName(null_keyed), cached)
 
 
@@ -102,30 +86,18 @@ def upsert(
     batch: DataFrame,
     keys: Sequence[str],
     recency: Sequence[str] = (),
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """The target after merging ``batch`` on ``keys``, as one lazy plan (nothing cached)."""
-    return plan_upsert(target, batch, keys, recency, max_broadcast_rows, cache_winners=False).result
+    return plan_upsert(target, batch, keys, recency, cache_winners=False).result
 
 
-def _upsert_broadcast(target: DataFrame, winners: DataFrame, keys: list[str]) -> DataFrame:
+def _merged(target: DataFrame, winners: DataFrame, keys: list[str]) -> DataFrame:
     cols = target.columns
-    side = F.broadcast(winners.select(*[F.col(c).alias(f"_w_{c}") for c in cols]).withColumn(_MATCH, F.lit(True)))
+    side = winners.select(*[F.col(c).alias(f"_w_{c}") for c in cols]).withColumn(_MATCH, F.lit(True))
     cond = [target[k] == side[f"_w_{k}"] for k in keys]
     updated = target.join(side, cond, "left").select(
         *[F.when(F.col(_MATCH), F.col(f"_w_{c}")).otherwise(target[c]).alias(c) for c in cols]
     )
-    matched_keys = target.select(*keys).join(F.broadcast(winners.select(*keys)), keys, "left_semi").distinct()
+    matched_keys = target.select(*keys).join(winners.select(*keys), keys, "left_semi").distinct()
     inserted = winners.join(matched_keys, keys, "left_anti")
     return updated.unionByName(inserted)
-
-
-def _upsert_shuffled(target: DataFrame, winners: DataFrame, keys: list[str]) -> DataFrame:
-    cols = target.columns
-    t = target.select(*[F.col(c).alias(f"_t_{c}") for c in cols])
-    w = winners.select(*[F.col(c).alias(f"_w_{c}") for c in cols]).withColumn(_MATCH, F.lit(True))
-    cond = [t[f"_t_{k}"] == w[f"_w_{k}"] for k in keys]
-    joined = t.join(w, cond, "full_outer")
-    return joined.select(
-        *[F.when(F.col(_MATCH), F.col(f"_w_{c}")).otherwise(F.col(f"_t_{c}")).alias(c) for c in cols]
-    )

@@ -9,11 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrace.operators.joins import fits_broadcast
 from terrace.operators.marts import monthly_kpis
 from terrace.operators.quality import QualityGateFailed, enforce_gate
 from terrace.operators.upsert import plan_upsert
-from terrace.plans.marts import build_business_mart
+from terrace.plans.marts import MART_END, MART_START, build_business_mart
 from terrace.plans.quality import AS_OF, check_table
 from terrace.session import run_folder
 from terrace.sinks.tables import replace_table
@@ -70,13 +69,12 @@ def source_fact_diff(fact: DataFrame, source: DataFrame) -> DataFrame:
     ranked = F.max(F.struct(*[F.col(c) for c in list(FACT_RECENCY) + rest]))
     winners = keyed.groupBy(*keys).agg(ranked.alias("_w"), F.count(F.lit(1)).alias("source_rows"))
     winners = winners.select(*keys, "source_rows", *[F.col(f"_w.{c}").alias(f"_w_{c}") for c in list(FACT_RECENCY) + rest])
-    side = F.broadcast(winners) if fits_broadcast(keyed) else winners
     same_row = F.lit(True)
     for c in list(FACT_RECENCY) + rest:
         same_row = same_row & fact[c].eqNullSafe(F.col(f"_w_{c}"))
     touched = (
-        fact.join(side, [fact[k] == side[k] for k in keys], "inner")
-        .groupBy(*[side[k] for k in keys])
+        fact.join(winners, [fact[k] == winners[k] for k in keys], "inner")
+        .groupBy(*[winners[k] for k in keys])
         .agg(F.count(F.lit(1)).alias("target_rows"), F.count_if(same_row).alias("equal_rows"))
     )
     diff = winners.join(touched, keys, "left").select(
@@ -110,14 +108,25 @@ class Refresh:
     kpis: DataFrame | None = None
 
 
-def refresh_business_marts(spark: SparkSession, data_dir: str, root: str, start=UPSERT_START) -> Refresh:
+def refresh_business_marts(
+    spark: SparkSession,
+    data_dir: str,
+    root: str,
+    upsert_start=UPSERT_START,
+    start=MART_START,
+    end=MART_END,
+    client_id: int | None = None,
+) -> Refresh:
     """Upsert, quality-check the new fact, and rebuild both marts when the gate passes.
 
+    Source rows loaded since ``upsert_start`` are merged.  The marts cover the
+    transactions from ``start`` to ``end``, of one client when ``client_id``
+    is given.
     The new fact is written before the check.  When the gate fails,
     ``QualityGateFailed`` is raised (carrying the ``Refresh`` so far as
     ``err.refresh``) and the marts are not touched.
     """
-    staged = stage_source(read_table(spark, data_dir, "source_transactions"), root, start)
+    staged = stage_source(read_table(spark, data_dir, "source_transactions"), root, upsert_start)
     new_fact, path = upsert_fact(read_table(spark, data_dir, "fact_transactions"), staged, root)
     check = check_table(new_fact, "fact_transactions", as_of=AS_OF)
     result = Refresh(fact=new_fact, fact_path=path, report=check.report)
@@ -127,7 +136,13 @@ def refresh_business_marts(spark: SparkSession, data_dir: str, root: str, start=
         err.refresh = result
         raise
     build = build_business_mart(
-        new_fact, read_table(spark, data_dir, "dim_clients"), read_table(spark, data_dir, "dim_products"), root
+        new_fact,
+        read_table(spark, data_dir, "dim_clients"),
+        read_table(spark, data_dir, "dim_products"),
+        root,
+        start,
+        end,
+        client_id,
     )
     kpi_path = replace_table(monthly_kpis(build.mart, ["client_name"]), root, "mart_kpi_summary")
     result.mart, result.kpis = build.mart, spark.read.parquet(kpi_path)

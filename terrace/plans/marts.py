@@ -59,15 +59,22 @@ def build_business_mart(
     out_root: str,
     start=MART_START,
     end=MART_END,
+    client_id: int | None = None,
 ) -> MartBuild:
     """Build and write ``mart_business_performance``, counting rows at each stage.
 
+    ``client_id`` limits the mart to the orders whose surviving row is that
+    client's.
+
     The counts are gathered by observers riding on the single write job, so
     the fact is read once.
     """
     in_range, read_obs = counted(filter_date_range(fact, "transaction_date", start, end), "rows_read")
     survivors, dedup_obs = counted(latest_per_key(in_range, ["order_id"], "load_date"), "rows_deduplicated")
-    clean, clean_obs = counted(require_not_null(survivors, REQUIRED_FOR_MART), "rows_clean")
+    clean = require_not_null(survivors, REQUIRED_FOR_MART)
+    if client_id is not None:
+        clean = clean.filter(F.col("client_id") == client_id)
+    clean, clean_obs = counted(clean, "rows_clean")
     mart, mart_obs = counted(enrich(clean, clients, products), "rows_enriched")
     path = replace_table(mart, out_root, "mart_business_performance")
     build = MartBuild(

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
@@ -39,6 +40,7 @@ from terrace.operators.upsert import plan_upsert
 from terrace.session import run_folder
 from terrace.sinks.runlog import LOAD_TYPES, RUN_LOG_SCHEMA, append_run
 from terrace.sinks.tables import (
+    list_children,
     current_version,
     path_exists,
     raw_partitions_write,
@@ -178,14 +180,11 @@ def load_to_silver(
     load_type: str,
     now: dt.datetime,
     register: bool = True,
-    batch_rows: int | None = None,
 ) -> DataFrame:
     """Stamp one dated raw batch and replace (full load) or merge into (incremental) Silver.
 
     Reads exactly one raw folder.  An incremental load with no Silver yet (and
-    no seed) makes the stamped batch the Silver table, unmerged.  ``batch_rows``
-    (the batch size, when known) lets the merge choose its plan without a
-    counting job.
+    no seed) makes the stamped batch the Silver table, unmerged.
     """
     if load_type not in LOAD_TYPES:
         raise ValueError(f"unknown load type {load_type!r}")
@@ -202,7 +201,7 @@ def load_to_silver(
         if current is None:
             result = stamped
         else:
-            plan = plan_upsert(current, stamped, spec.keys, spec.recency, batch_rows=batch_rows)
+            plan = plan_upsert(current, stamped, spec.keys, spec.recency)
             result = plan.result
     try:
         path = replace_table(result, layers.silver, spec.table)
@@ -266,19 +265,14 @@ def replay_batches(
     spec: TableLoad,
     dates: Sequence,
     now: dt.datetime,
-    batch_rows: dict | None = None,
 ) -> DataFrame:
     """Apply incremental batches one at a time in ascending date order; Silver is written after each.
 
-    The Silver name is registered once, after the last batch.  ``batch_rows``
-    maps dates to batch sizes when they are known.
+    The Silver name is registered once, after the last batch.
     """
     silver = None
-    sizes = batch_rows or {}
     for d in sorted(as_date(x) for x in dates):
-        silver = load_to_silver(
-            spark, layers, spec, d, "incremental", now, register=False, batch_rows=sizes.get(d)
-        )
+        silver = load_to_silver(spark, layers, spec, d, "incremental", now, register=False)
     path = current_version(spark, layers.silver, spec.table)
     if path is None:
         return spec.seed_silver
@@ -373,9 +367,8 @@ def medallion_replay_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = new_layers(spark, "medallion")
     changes = read_table(spark, data_dir, ACCOUNT_TABLE)
     land_raw_batches(changes, layers)
-    # One small aggregate lists the batch dates and their sizes (one row per day).
-    sizes = {r[0]: r[1] for r in changes.groupBy("load_date").count().collect()}
-    return replay_batches(spark, layers, account_load(spark, data_dir), sorted(sizes), utc_now(), sizes)
+    days = [r[0] for r in changes.select("load_date").where("load_date is not null").distinct().collect()]
+    return replay_batches(spark, layers, account_load(spark, data_dir), days, utc_now())
 
 
 def medallion_rerun_failed_days_job(
@@ -481,18 +474,14 @@ def register_layer_views_job(spark: SparkSession, data_dir: str, load_date=EXAMP
     return parts[0].unionByName(parts[1])
 
 
-def schema_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Columns added, dropped or retyped between successive raw batches of account changes.
+def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns added, dropped or retyped between successive dated batches under a raw ``folder``.
 
-    Lands the batches, then compares the Parquet schema of each dated folder
-    with the previous one.  Only file footers are read for the comparison.
+    Compares the Parquet schema of each ``load_date=`` folder with that of the
+    date before.  Only file footers are read.
     """
-    from terrace.sinks.tables import list_children
-
-    layers = new_layers(spark, "medallion")
-    land_raw_batches(read_table(spark, data_dir, ACCOUNT_TABLE), layers)
-    base = f"{layers.raw}/incremental/{ACCOUNT_TABLE}"
-    folders = sorted(n for n in list_children(spark, base) if n.startswith("load_date="))
+    base = folder.rstrip("/")
+    folders = sorted(n for n in list_children(spark, base) if re.fullmatch(r"load_date=\d{4}-\d\d-\d\d", n))
     rows = []
     previous = None
     for folder in folders:
@@ -519,3 +508,10 @@ def schema_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "old_type",
         "new_type",
     )
+
+
+def schema_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the account changes by date and report schema changes between the batches."""
+    layers = new_layers(spark, "medallion")
+    land_raw_batches(read_table(spark, data_dir, ACCOUNT_TABLE), layers)
+    return schema_drift(spark, f"{layers.raw}/incremental/{ACCOUNT_TABLE}")

@@ -4,8 +4,8 @@ Each spec row names a table, its load type (full or incremental), merge keys,
 the column of its incremental window, whether it has a Gold table, and its
 source system.  For each table the job extracts the day's batch to the raw
 layer, loads Silver (and Gold where configured) and appends a run-log row.
-A table that fails (for example, because its source is missing) is logged
-``FAILED`` and the job carries on with the next table.
+A table that fails (because its source or its Gold transform is missing, for
+example) is logged ``FAILED`` and the job carries on with the next table.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from terrace.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-# Gold transforms by table; tables without one are loaded to Silver only.
+# Gold transforms by table; a table whose spec asks for Gold fails without one.
 GOLD_TRANSFORMS = {ACCOUNT_TABLE: gold_accounts}
 # Silver copies that exist before the first incremental batch.
 SEED_SILVER = {ACCOUNT_TABLE: "accounts_silver"}
@@ -73,13 +73,15 @@ def load_all_tables(spark: SparkSession, data_dir: str, specs: DataFrame, load_d
             gold=GOLD_TRANSFORMS.get(table) if spec["has_gold"] else None,
         )
         try:
+            if spec["has_gold"] and load.gold is None:
+                raise LookupError(f"table {table} is to have a Gold table, but no Gold transform is known for it")
             source = _source(spark, data_dir, table)
             if load_type == "full_load":
                 extract_full(source, layers.raw, table, day)
             else:
                 extract_window(source, layers.raw, table, spec["window_column"], start, start + dt.timedelta(days=1))
         except Exception as err:
-            log.error("extract of %s failed: %s", table, err)
+            log.error("load of %s failed before Silver: %s", table, err)
             rows.append(append_run(spark, layers.run_log, table, day, "FAILED", now, load_type))
             continue
         try:

@@ -97,10 +97,13 @@ def raw_partitions_write(df: DataFrame, root: str, load_type: str, table: str, d
 
     Uses dynamic partition overwrite: folders of dates the batch does not carry
     are left as they were.  NULL dates land in Spark's default NULL partition.
+    The rows are dealt by date first, so the number of files follows the data
+    size; Spark splits large dates.
     """
     path = f"{root.rstrip('/')}/{load_type}/{table}"
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", date_column)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(date_column)
         .parquet(path)

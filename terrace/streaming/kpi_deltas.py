@@ -15,7 +15,9 @@ Work per micro-batch is proportional to the batch, not to the table:
    totals table, whose size does not grow with the fact.
 
 Every version of the totals table records the id of the micro-batch it
-includes, so a micro-batch replayed after a failure is not added twice.
+includes, so a micro-batch replayed after a failure is not added twice: its
+rows are only read, which moves the state store on, and the summary is derived
+again from the totals.
 """
 
 from __future__ import annotations
@@ -44,7 +46,7 @@ def survivor_deltas(row_type: T.StructType, recency: str = "load_date"):
     there.
     """
     columns = [f.name for f in row_type.fields]
-    integral = [isinstance(f.dataType, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)) for f in row_type.fields]
+    integral = [isinstance(f.dataType, (T.IntegerType, T.ShortType, T.ByteType)) for f in row_type.fields]
     rest = [i for i, c in enumerate(columns) if c not in ("order_id", recency)]
     order = [columns.index(recency)] + rest
 
@@ -182,22 +184,29 @@ def stream_kpi_summary_incremental(
     columns = list(fact_columns or stream.columns)
     rows = filter_date_range(stream.select(*columns), "transaction_date", start, end)
     fields = {f.name: f for f in schema.fields}
-    row_type = T.StructType([T.StructField(c, fields[c].dataType) for c in columns])
+    # pandas turns a bigint column that holds NULLs into floats; decimals keep every digit.
+    exact = {c: T.DecimalType(19, 0) for c in columns if isinstance(fields[c].dataType, T.LongType)}
+    row_type = T.StructType([T.StructField(c, exact.get(c, fields[c].dataType)) for c in columns])
     out_type = T.StructType([T.StructField("_sign", T.IntegerType())] + list(row_type.fields))
-    deltas = rows.groupBy("order_id").applyInPandasWithState(
-        survivor_deltas(row_type), out_type, row_type, "append", GroupStateTimeout.NoTimeout
+    deltas = (
+        rows.withColumns({c: F.col(c).cast(t) for c, t in exact.items()})
+        .groupBy("order_id")
+        .applyInPandasWithState(survivor_deltas(row_type), out_type, row_type, "append", GroupStateTimeout.NoTimeout)
+        .withColumns({c: F.col(c).cast("bigint") for c in exact})
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         current = read_current(spark, root, "kpi_totals")
-        if current is not None:
-            last = current.agg(F.max("_batch")).first()[0]
-            if last is not None and last >= batch_id:
-                return  # a replay of a batch whose totals are already written
-            current = current.drop("_batch")
-        totals = _add_totals(current, _signed_totals(batch, clients, products))
-        path = replace_table(totals.withColumn("_batch", F.lit(batch_id).cast("bigint")), root, "kpi_totals")
-        replace_table(summary_from_totals(spark.read.parquet(path)), root, "mart_kpi_summary")
+        last = None if current is None else current.agg(F.max("_batch")).first()[0]
+        if last is not None and last >= batch_id:
+            # The totals hold this batch already, but the state store needs every partition to be read.
+            batch.write.format("noop").mode("overwrite").save()
+            totals = current.drop("_batch")
+        else:
+            added = _add_totals(None if current is None else current.drop("_batch"), _signed_totals(batch, clients, products))
+            path = replace_table(added.withColumn("_batch", F.lit(batch_id).cast("bigint")), root, "kpi_totals")
+            totals = spark.read.parquet(path)
+        replace_table(summary_from_totals(totals), root, "mart_kpi_summary")
 
     drain(deltas, checkpoint, apply)
     return read_current(spark, root, "mart_kpi_summary")

@@ -22,3 +22,14 @@ def duck():
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     return con
+
+
+@pytest.fixture(params=["10m", "-1"], ids=["broadcast", "no broadcast"])
+def broadcast_limit(spark, request):
+    """Run a test with and without broadcast joins."""
+    names = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    for name in names:
+        spark.conf.set(name, request.param)
+    yield request.param
+    for name in names:
+        spark.conf.unset(name)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rowcheck import assert_same_rows, data_dir, register_views
 
 from terrace.operators.upsert import upsert
-from terrace.plans import extracts, medallion, reference
+from terrace.plans import extracts, medallion, multi_table, reference
 from terrace.plans.medallion import Layers, TableLoad
 from terrace.sinks.tables import raw_partitions_write, read_current
 
@@ -56,20 +56,18 @@ def test_replay_matches_reference_sql_at_small_scale(spark, duck):
 KV = "k bigint, v string"
 
 
-def test_upsert_replaces_matches_inserts_new_and_keeps_the_rest(spark):
+def test_upsert_replaces_matches_inserts_new_and_keeps_the_rest(spark, broadcast_limit):
     target = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b")], KV)
     batch = spark.createDataFrame([(2, "x"), (3, "y")], KV)
-    for limit in (10, 0):
-        got = sorted(tuple(r) for r in upsert(target, batch, ["k"], max_broadcast_rows=limit).collect())
-        assert got == [(1, "a"), (2, "x"), (2, "x"), (3, "y")]
+    got = sorted(tuple(r) for r in upsert(target, batch, ["k"]).collect())
+    assert got == [(1, "a"), (2, "x"), (2, "x"), (3, "y")]
 
 
-def test_upsert_null_keys_never_match(spark):
+def test_upsert_null_keys_never_match(spark, broadcast_limit):
     target = spark.createDataFrame([(None, "t"), (1, "a")], KV)
     batch = spark.createDataFrame([(None, "s"), (None, "s")], KV)
-    for limit in (10, 0):
-        got = sorted(upsert(target, batch, ["k"], max_broadcast_rows=limit).collect(), key=lambda r: (r.k or 0, r.v))
-        assert [tuple(r) for r in got] == [(None, "s"), (None, "s"), (None, "t"), (1, "a")]
+    got = sorted(upsert(target, batch, ["k"]).collect(), key=lambda r: (r.k or 0, r.v))
+    assert [tuple(r) for r in got] == [(None, "s"), (None, "s"), (None, "t"), (1, "a")]
 
 
 def test_upsert_latest_batch_row_wins(spark):
@@ -209,3 +207,36 @@ def test_rows_read_counts_a_large_batch_in_full(spark, tmp_path):
     spec = medallion.TableLoad("large", ["id"], seed_silver=seed)
     silver = medallion.load_to_silver(spark, layers, spec, "2024-01-02", "incremental", now, register=False)
     assert spec.counts["rows_read"] == silver.count() == 600_000
+
+
+# ---------------------------------------------------------------- raw folders
+
+
+def test_schema_drift_lists_added_dropped_and_retyped_columns(spark, tmp_path):
+    raw = str(tmp_path / "raw")
+    for day, schema in (("01", "id bigint, a int, b string"), ("02", "id bigint, a int, b string"), ("03", "id bigint, a string, c date")):
+        spark.createDataFrame([], schema).write.parquet(f"{raw}/load_date=2024-01-{day}")
+    d2, d3 = dt.date(2024, 1, 2), dt.date(2024, 1, 3)
+    assert [tuple(r) for r in medallion.schema_drift(spark, raw).orderBy("column_name").collect()] == [
+        (d3, d2, "a", "retyped", "int", "string"),
+        (d3, d2, "b", "dropped", "string", None),
+        (d3, d2, "c", "added", None, "date"),
+    ]
+
+
+def test_raw_dates_are_replaced_alone_and_written_to_few_files(spark, tmp_path):
+    days = [dt.date(2024, 1, 1) + dt.timedelta(d) for d in range(10)]
+    rows = spark.createDataFrame([(i, days[i % 10]) for i in range(1000)], "id bigint, load_date date").repartition(8)
+    path = raw_partitions_write(rows, str(tmp_path), "incremental", "t")
+    assert len(list(tmp_path.rglob("*.parquet"))) == 10
+    raw_partitions_write(rows.limit(0).union(spark.createDataFrame([(7, days[3])], rows.schema)), str(tmp_path), "incremental", "t")
+    counts = {r.load_date: r["count"] for r in spark.read.parquet(path).groupBy("load_date").count().collect()}
+    assert counts == {d: 1 if d == days[3] else 100 for d in days}
+
+
+def test_table_that_lacks_its_gold_transform_is_logged_failed(spark):
+    schema = "table_name string, load_type string, key_columns array<string>, has_gold boolean, window_column string, source_system string"
+    specs = spark.createDataFrame([("dim_clients", "full_load", ["client_id"], gold, None, "crm") for gold in (True, False)], schema)
+    for gold, status in ((True, "FAILED"), (False, "SUCCESS")):
+        runs = multi_table.load_all_tables(spark, data_dir("sf0.001"), specs.where(F.col("has_gold") == gold))
+        assert [r.status for r in runs.collect()] == [status]

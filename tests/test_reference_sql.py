@@ -47,7 +47,7 @@ def test_quality_report_counts(spark, duck, scale):
     assert_same_rows(got, expected)
 
 
-def test_upsert_of_small_and_large_batches_agree(spark, duck):
+def test_upsert_is_the_same_with_and_without_broadcasts(spark, duck, broadcast_limit):
     from terrace.operators.upsert import upsert
     from terrace.sources.tables import read_table
 
@@ -55,8 +55,7 @@ def test_upsert_of_small_and_large_batches_agree(spark, duck):
     fact = read_table(spark, data_dir(), "fact_transactions")
     source = read_table(spark, data_dir(), "source_transactions").filter("load_date >= DATE'2024-10-01'")
     expected = duck.execute(reference.query("fact_upsert_from_source")).fetchall()
-    shuffled = upsert(fact, source, ["order_id", "client_id"], ["load_date"], max_broadcast_rows=0)
-    assert_same_rows(shuffled, expected)
+    assert_same_rows(upsert(fact, source, ["order_id", "client_id"], ["load_date"]), expected)
 
 
 def test_refresh_raises_when_gate_fails_and_skips_marts(spark, tmp_path):
@@ -66,3 +65,23 @@ def test_refresh_raises_when_gate_fails_and_skips_marts(spark, tmp_path):
         fact_loads.refresh_business_marts(spark, data_dir(), str(tmp_path / "refresh"))
     assert err.value.refresh.mart is None
     assert err.value.refresh.fact.count() > 0
+
+
+def test_refresh_rebuilds_both_marts_of_one_client_when_the_gate_passes(spark, tmp_path):
+    from terrace.sources.tables import read_table
+
+    clean = str(tmp_path / "clean")
+    for name in ("fact_transactions", "source_transactions"):
+        rows = read_table(spark, data_dir("sf0.001"), name).where("revenue >= 0").dropna().dropDuplicates(["order_id"])
+        rows.write.parquet(f"{clean}/{name}.parquet")
+    for name in ("dim_clients", "dim_products"):
+        read_table(spark, data_dir("sf0.001"), name).write.parquet(f"{clean}/{name}.parquet")
+    whole = fact_loads.refresh_business_marts(spark, clean, str(tmp_path / "whole"))
+    client, name = whole.mart.groupBy("client_id", "client_name").count().orderBy("count", "client_id").tail(1)[0][:2]
+    one = fact_loads.refresh_business_marts(
+        spark, clean, str(tmp_path / "one"), start="2024-01-01", end="2024-06-30", client_id=client
+    )
+    span = "transaction_date between '2024-01-01' and '2024-06-30'"
+    assert_same_rows(one.mart, [tuple(r) for r in whole.mart.where(span).where(f"client_id = {client}").collect()])
+    assert {r.client_name for r in one.kpis.collect()} <= {name}
+    assert whole.kpis.count() > one.kpis.count()
