@@ -79,6 +79,17 @@ def test_near_duplicates_form_classes(spark, no_docs):
     assert near_duplicates.drop_near_duplicates(no_docs).count() == 0
 
 
+def test_near_duplicates_of_a_large_band_all_meet(spark):
+    # Made-up texts: all share most of their words and are just below the limit, two of each kind are just above it.
+    shared = prose(1, 887)
+    rows = [(2 * i + j, " ".join((shared, prose(1000 + i, 8), prose(2000 + 2 * i + j, 50)))) for i in range(80) for j in (0, 1)]
+    found = near_duplicates.with_classes(spark.createDataFrame(rows, "doc_id long, text string")).select("document.doc_id", "root").collect()
+    classes = collections.defaultdict(set)
+    for r in found:
+        classes[r.root].add(r.doc_id)
+    assert sorted(map(sorted, classes.values())) == [[2 * i, 2 * i + 1] for i in range(80)]
+
+
 def test_bitmap_passes_every_member_and_few_others(spark):
     every = spark.range(4000).select(F.col("id"), near_duplicates.text_key(F.col("id").cast("string")).alias("node"))
     members = every.where("id % 10 = 0").select("node")
