@@ -27,7 +27,7 @@ SAMPLE, LONGEST = 1000, 200_000
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|head|title|textarea|select|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|noscript|template|svg|title|textarea|select|iframe|object)(?![\w:-])[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)/?>"
     r"|<[/!?][^>]*>"
     r"|[^<]+|<",
@@ -43,6 +43,8 @@ _NEVER_MARKS = re.compile(
     r"topbar|toolbar|share|sharing|social|related|recommended|widget|pagination|pager|search|contentinfo|complementary)(?:$|[^a-z])",
     re.I,
 )
+#: Tags that can stand in a head, besides elements that are left out whole; any other tag ends it.
+_HEAD = frozenset("meta link base".split())
 _ARTICLE = frozenset(("article", "main"))
 #: Elements without an end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -66,7 +68,7 @@ class Piece:
 def pieces(page: str) -> Iterable[Piece]:
     """Tags and texts in page order. An end tag closes all that was opened since its start tag."""
     stack: list[tuple[str, bool, bool]] = []
-    never = article = False
+    never = article = head = False
     for found in _TOKEN.finditer(page):
         name = found[3]
         if name is None:
@@ -76,6 +78,13 @@ def pieces(page: str) -> Iterable[Piece]:
                 yield Piece("", text, len(text.split()), never, article)
             continue
         name = name.lower()
+        if name == "head":
+            head = not found[2]
+            continue
+        if head:
+            if name in _HEAD:
+                continue
+            head = False
         if found[2]:
             for i in range(len(stack) - 1, -1, -1):
                 if stack[i][0] == name:

@@ -216,3 +216,12 @@ def test_main_text_without_page_furniture():
     assert weights.main_text(page) == "Title & more\nFirst text with a link.\nSecond text goes on."
     assert [weights.main_text(x) for x in (None, "", "<p>", "<!-- open", "just text")] == ["", "", "", "", "just text"]
     assert pa.array([weights.main_text("<p>x" * 20000)])[0].as_py().count("\n") == 19999
+
+
+def test_main_text_after_an_open_head_or_a_custom_element():
+    weights = page_text.PageWeights()
+    head = "<html><head id=menu><meta charset=utf-8><title>Site</title><link rel=icon href=x>"
+    for start in ("<body>", "</head><body>", ""):
+        assert weights.main_text(head + start + "<p>Some words of text.</p>") == "Some words of text."
+    page = "<title-bar>Some words of a title</title-bar><p>and then some <svg-icon></svg-icon>more text after that.</p>"
+    assert weights.main_text(page) == "Some words of a title\nand then some\nmore text after that."
