@@ -1,16 +1,9 @@
-import random
-
 import pytest
+from madeup import prose
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size long, node string, kept boolean"
 
 
-def prose(seed: int, words: int = 60) -> str:
-    """Made-up words, the same for the same seed."""
-    r = random.Random(seed)
-    return " ".join("".join(r.choice("aeioulnrst") for _ in range(r.randint(2, 9))) for _ in range(words))
-
-
 @pytest.fixture(scope="session")
 def odd_docs(spark):
     """Texts of every odd kind, with extra columns whose names the operators use themselves."""
