@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from terrace.operators.marts import monthly_kpis
 from terrace.operators.quality import QualityGateFailed, enforce_gate
-from terrace.operators.upsert import plan_upsert
 from terrace.plans.marts import MART_END, MART_START, build_business_mart
 from terrace.plans.quality import AS_OF, check_table
 from terrace.session import run_folder
+from terrace.sinks.merge import merge_table
 from terrace.sinks.tables import replace_table
 from terrace.sources.extract import since
 from terrace.sources.tables import read_table
@@ -38,12 +38,11 @@ def stage_source(source: DataFrame, root: str, start) -> DataFrame:
 
 
 def upsert_fact(fact: DataFrame, staged: DataFrame, root: str) -> tuple[DataFrame, str]:
-    """Merge staged source rows into the fact on (order_id, client_id) and write the new fact."""
-    plan = plan_upsert(fact, staged, FACT_KEYS, FACT_RECENCY)
-    try:
-        path = replace_table(plan.result, root, "fact_transactions")
-    finally:
-        plan.release()
+    """Merge staged source rows into the fact on (order_id, client_id) and write what changed.
+
+    ``fact`` is what the first merge under ``root`` starts from.
+    """
+    path = merge_table(staged, root, "fact_transactions", FACT_KEYS, FACT_RECENCY, seed=fact)
     return fact.sparkSession.read.parquet(path), path
 
 

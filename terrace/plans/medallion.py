@@ -36,15 +36,14 @@ from terrace.operators.clean import (
     filter_active,
     keep_greatest_per_key,
 )
-from terrace.operators.upsert import plan_upsert
 from terrace.session import run_folder
+from terrace.sinks.merge import merge_table
 from terrace.sinks.runlog import LOAD_TYPES, RUN_LOG_SCHEMA, append_run
 from terrace.sinks.tables import (
     list_children,
     current_version,
     path_exists,
     raw_partitions_write,
-    read_current,
     register_table,
     replace_table,
 )
@@ -184,30 +183,18 @@ def load_to_silver(
     """Stamp one dated raw batch and replace (full load) or merge into (incremental) Silver.
 
     Reads exactly one raw folder.  An incremental load with no Silver yet (and
-    no seed) makes the stamped batch the Silver table, unmerged.
+    no seed) makes the stamped batch the Silver table, unmerged; later ones
+    rewrite only the buckets that hold a changed key.
     """
     if load_type not in LOAD_TYPES:
         raise ValueError(f"unknown load type {load_type!r}")
     load_date = as_date(load_date)
     batch = raw_partition_scan(spark, layers.raw, load_type, spec.table, load_date)
     stamped = add_audit_columns(batch, load_date, spec.source_system, load_type, now)
-    plan = None
     if load_type == "full_load":
-        result = stamped
+        path = replace_table(stamped, layers.silver, spec.table)
     else:
-        current = read_current(spark, layers.silver, spec.table)
-        if current is None:
-            current = spec.seed_silver
-        if current is None:
-            result = stamped
-        else:
-            plan = plan_upsert(current, stamped, spec.keys, spec.recency)
-            result = plan.result
-    try:
-        path = replace_table(result, layers.silver, spec.table)
-    finally:
-        if plan is not None:
-            plan.release()
+        path = merge_table(stamped, layers.silver, spec.table, spec.keys, spec.recency, spec.seed_silver)
     if register:
         register_silver(spark, layers, spec.table, path)
     silver = spark.read.parquet(path)

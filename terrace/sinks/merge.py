@@ -1,28 +1,91 @@
-"""Upsert into a versioned layer table, creating it from the first batch."""
+"""Upserts into layer tables that rewrite only the hash buckets whose keys a batch carries."""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from terrace.operators.upsert import plan_upsert
-from terrace.sinks.tables import read_current, replace_table
+from terrace.sinks.tables import BUCKET, NO_KEY, current_buckets, current_version, new_version_path
 
+log = logging.getLogger(__name__)
 
-def upsert_or_create(
-    batch: DataFrame, root: str, table: str, keys: Sequence[str], recency: Sequence[str] = ()
+#: A new table gets a bucket for so many rows.
+ROWS_PER_BUCKET = 2_000_000
+MIN_BUCKETS = 8
+
+
+def bucket_of(keys: Sequence[str], n_buckets: int) -> Column:
+    """The bucket of a row, such as ``7of16``: a hash of its keys, or ``NO_KEY`` if one of them is NULL."""
+    missing = reduce(Column.__or__, [F.col(k).isNull() for k in keys])
+    number = F.pmod(F.xxhash64(*keys), F.lit(n_buckets))
+    return F.when(missing, F.lit(NO_KEY)).otherwise(F.concat(number.cast("string"), F.lit(f"of{n_buckets}")))
+
+
+def _write(rows: DataFrame, path: str, keys: Sequence[str], n_buckets: int) -> None:
+    # The rows of a bucket come together first, so that it becomes one file, or several if it is large.
+    dealt = rows.withColumn(BUCKET, bucket_of(keys, n_buckets)).hint("rebalance", BUCKET)
+    dealt.write.mode("append").partitionBy(BUCKET).parquet(path)
+
+
+def replace_buckets(rows: DataFrame, root: str, table: str, keys: Sequence[str], n_buckets: int) -> str:
+    """Write ``rows`` as the whole of ``table``, split by ``keys``; returns what to read."""
+    path = new_version_path(root, table) + "-buckets"
+    # An empty file keeps the schema of a table without rows.
+    rows.limit(0).write.parquet(f"{path}/{BUCKET}={NO_KEY}")
+    _write(rows, path, keys, n_buckets)
+    return current_version(rows.sparkSession, root, table)
+
+
+def merge_table(
+    batch: DataFrame,
+    root: str,
+    table: str,
+    keys: Sequence[str],
+    recency: Sequence[str] = (),
+    seed: DataFrame | None = None,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> str:
-    """Merge ``batch`` into the current version of ``table`` on ``keys``; returns the new version.
+    """Merge ``batch`` into the current ``table`` on ``keys``; returns what to read.
+
+    Only buckets that hold a key of the batch are read and written again. An
+    empty batch writes nothing. A table has one writer at a time; readers keep
+    the state that they started with.
 
-    When the table does not exist yet the batch becomes its first version as
-    it is, without de-duplication.
+    The first merge writes the whole table: ``seed`` merged with the batch, or
+    without a ``seed`` the batch as it is. So does a merge into a version that
+    was not split by key.
     """
-    current = read_current(batch.sparkSession, root, table)
-    if current is None:
-        return replace_table(batch, root, table)
-    plan = plan_upsert(current, batch, keys, recency)
+    spark = batch.sparkSession
+    path, buckets = current_version(spark, root, table), current_buckets(spark, root, table)
+    if path is not None and not buckets:
+        seed = spark.read.parquet(path)
+    if not buckets:
+        n_buckets = max(MIN_BUCKETS, (batch if seed is None else seed).count() // rows_per_bucket)
+        if seed is None:
+            return replace_buckets(batch, root, table, keys, n_buckets)
+        plan = plan_upsert(seed, batch, keys, recency)
+        try:
+            return replace_buckets(plan.result, root, table, keys, n_buckets)
+        finally:
+            plan.release()
+    known = [b for b in buckets if b != NO_KEY]
+    n_buckets = int(known[0].split("of")[1]) if known else MIN_BUCKETS
+    schema = spark.read.parquet(path).schema
+    batch = batch.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
+    touched = [r[0] for r in batch.select(bucket_of(keys, n_buckets)).distinct().collect()]
+    log.info("merge into %s: %d of %d buckets", table, len(touched), n_buckets)
+    if not touched:
+        return path
+    folders = [buckets[b] for b in touched if b in buckets and b != NO_KEY]
+    target = spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+    plan = plan_upsert(target, batch, keys, recency)
     try:
-        return replace_table(plan.result, root, table)
+        _write(plan.result, new_version_path(root, table) + "-merge", keys, n_buckets)
     finally:
         plan.release()
+    return current_version(spark, root, table)

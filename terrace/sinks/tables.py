@@ -4,8 +4,15 @@ Plain Parquet has no transaction log, and overwriting a folder that the same
 plan reads destroys it.  Layer tables are therefore versioned: every
 replacement is written to a new folder ``{root}/{table}/v{micros}-{id}``, and
 readers take the newest version that carries Spark's ``_SUCCESS`` marker.  A
-failed write leaves the previous version current.  Old versions are left for
-the owner of the storage to expire.
+failed write leaves the previous version current.
+
+A table that is merged by key is split into hash buckets, one folder each
+(``v.../_bucket=7``).  A merge writes a version with only the buckets it
+touched, so a table consists of the newest copy of every bucket.  Rows without a
+key match nothing and are never replaced: those of all versions count.
+
+Nothing here removes old versions.  ``superseded_versions`` names those that no
+new reader needs, for the owner of the storage to expire.
 
 Raw folders are dated: ``{root}/{load_type}/{table}/load_date={date}``.  A
 rerun replaces only the dates it writes.
@@ -13,12 +20,18 @@ rerun replaces only the dates it writes.
 
 from __future__ import annotations
 
+import datetime as dt
+import re
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Partition column of tables split by key, and the bucket of rows without one.
+BUCKET, NO_KEY = "_bucket", "none"
+
+
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -59,13 +72,60 @@ def replace_table(df: DataFrame, root: str, table: str, fmt: str = "parquet") ->
     return path
 
 
+def _committed(spark: SparkSession, root: str, table: str) -> list[str]:
+    """Version names of ``table`` that carry a reader's success marker, newest first."""
+    base = f"{root.rstrip('/')}/{table}"
+    names = [n for n in reversed(list_children(spark, base)) if re.match(r"v\d{20}-", n)]
+    return [n for n in names if path_exists(spark, f"{base}/{n}/_SUCCESS")]
+
+
+def _in_use(spark: SparkSession, root: str, table: str) -> dict[str, list[str] | None]:
+    """The versions that make up the current table; for one with buckets, which of them it still provides."""
+    used: dict[str, list[str] | None] = {}
+    replaced: set[str] = set()
+    for name in _committed(spark, root, table):
+        if not name.endswith(("-merge", "-buckets")):
+            return used or {name: None}
+        folders = list_children(spark, f"{root.rstrip('/')}/{table}/{name}")
+        buckets = [f.removeprefix(f"{BUCKET}=") for f in folders if f.startswith(f"{BUCKET}=")]
+        if left := [b for b in buckets if b == NO_KEY or b not in replaced]:
+            used[name] = left
+        replaced.update(buckets)
+        if name.endswith("-buckets"):
+            break
+    return used
+
+
 def current_version(spark: SparkSession, root: str, table: str) -> str | None:
-    """Folder of the newest committed version of ``table``, or None if none exists."""
+    """Path of the newest committed state of ``table``, or None if none exists.
+
+    For a table with buckets this is a pattern over the folders in use, which
+    Spark reads like any other path.
+    """
+    base, used = f"{root.rstrip('/')}/{table}", _in_use(spark, root, table)
+    if not used:
+        return None
+    if None in used.values():
+        return f"{base}/{next(iter(used))}"
+    return f"{base}/{{{','.join(f'{name}/{BUCKET}={{{",".join(buckets)}}}' for name, buckets in used.items())}}}"
+
+
+def current_buckets(spark: SparkSession, root: str, table: str) -> dict[str, str]:
+    """Folder of each bucket of the current table; empty for a table without buckets."""
     base = f"{root.rstrip('/')}/{table}"
-    for name in reversed(list_children(spark, base)):
-        if name.startswith("v") and path_exists(spark, f"{base}/{name}/_SUCCESS"):
-            return f"{base}/{name}"
-    return None
+    return {b: f"{base}/{name}/{BUCKET}={b}" for name, left in _in_use(spark, root, table).items() for b in left or ()}
+
+
+def superseded_versions(spark: SparkSession, root: str, table: str, older_than: dt.timedelta = dt.timedelta(days=7)) -> list[str]:
+    """Folders of ``table`` that the current state does not use and that were replaced ``older_than`` ago.
+
+    A reader that started before the replacement still has them open, so the
+    age has to exceed the longest read.
+    """
+    limit = (time.time() - older_than.total_seconds()) * 1e6
+    used, committed = _in_use(spark, root, table), _committed(spark, root, table)
+    replaced_at = dict(zip(committed[1:], (int(n[1:21]) for n in committed)))
+    return [f"{root.rstrip('/')}/{table}/{n}" for n in committed if n not in used and replaced_at.get(n, limit) < limit]
 
 
 def read_current(spark: SparkSession, root: str, table: str, fmt: str = "parquet") -> DataFrame | None:
@@ -74,12 +134,6 @@ def read_current(spark: SparkSession, root: str, table: str, fmt: str = "parquet
     return None if path is None else spark.read.format(fmt).load(path)
 
 
-def parquet_overwrite(df: DataFrame, path: str) -> str:
-    """Replace a Parquet output folder that no reader of ``df`` depends on."""
-    df.write.mode("overwrite").parquet(path)
-    return path
-
-
 # ---------------------------------------------------------------- dated raw folders
 
 

@@ -186,18 +186,6 @@ def test_rerun_picks_failed_and_missing_days(spark):
     assert sorted(r.load_date.day for r in days.collect()) == [2, 4, 5]
 
 
-def test_upsert_or_create_creates_then_merges(spark, tmp_path):
-    from terrace.sinks.merge import upsert_or_create
-
-    root = str(tmp_path / "t")
-    first = spark.createDataFrame([(1, "a"), (1, "a")], KV)
-    spark_read = spark.read.parquet
-    assert spark_read(upsert_or_create(first, root, "kv", ["k"])).count() == 2
-    second = spark.createDataFrame([(1, "b"), (2, "c")], KV)
-    got = sorted(tuple(r) for r in spark_read(upsert_or_create(second, root, "kv", ["k"])).collect())
-    assert got == [(1, "b"), (1, "b"), (2, "c")]
-
-
 def test_rows_read_counts_a_large_batch_in_full(spark, tmp_path):
     layers = medallion.Layers(str(tmp_path))
     batch = spark.range(600_000).selectExpr("id", "id AS v")
