@@ -15,7 +15,7 @@ from terrace.plans.marts import MART_END, MART_START, build_business_mart
 from terrace.plans.quality import AS_OF, check_table
 from terrace.session import run_folder
 from terrace.sinks.merge import merge_table
-from terrace.sinks.tables import replace_table
+from terrace.sinks.tables import current_version, mark_committed, new_version_path, read_current, replace_table
 from terrace.sources.extract import since
 from terrace.sources.tables import read_table
 
@@ -101,8 +101,7 @@ def source_fact_diff_job(spark: SparkSession, data_dir: str, start=UPSERT_START)
 @dataclass
 class Refresh:
     fact: DataFrame
-    fact_path: str
-    report: DataFrame
+    report: DataFrame | None = None
     mart: DataFrame | None = None
     kpis: DataFrame | None = None
 
@@ -126,9 +125,9 @@ def refresh_business_marts(
     ``err.refresh``) and the marts are not touched.
     """
     staged = stage_source(read_table(spark, data_dir, "source_transactions"), root, upsert_start)
-    new_fact, path = upsert_fact(read_table(spark, data_dir, "fact_transactions"), staged, root)
+    new_fact, _ = upsert_fact(read_table(spark, data_dir, "fact_transactions"), staged, root)
     check = check_table(new_fact, "fact_transactions", as_of=AS_OF)
-    result = Refresh(fact=new_fact, fact_path=path, report=check.report)
+    result = Refresh(fact=new_fact, report=check.report)
     try:
         enforce_gate(check.report_row)
     except QualityGateFailed as err:
@@ -159,3 +158,70 @@ def refresh_business_marts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     except QualityGateFailed as err:
         log.error("refresh stopped before the marts: %s", err)
         return err.refresh.fact
+
+
+# ---------------------------------------------------------------- repair
+
+
+@dataclass
+class RepairedFact:
+    fact: DataFrame
+    quarantine: DataFrame
+    copies_removed: int
+    rows_quarantined: int
+
+
+def repair_fact(fact: DataFrame, root: str) -> RepairedFact:
+    """Write the fact without surplus copies and rows of negative revenue; the latter go to a quarantine table.
+
+    Equal rows, NULLs included, become one. Repairing a repaired fact changes nothing.
+    """
+    spark = fact.sparkSession
+    negative = F.coalesce(F.col("revenue") < 0, F.lit(False))
+    bad = spark.read.parquet(replace_table(fact.where(negative).distinct(), root, "fact_transactions_rejected"))
+    good = spark.read.parquet(replace_table(fact.where(~negative).distinct(), root, "fact_transactions"))
+    quarantined = bad.count()
+    return RepairedFact(good, bad, fact.count() - good.count() - quarantined, quarantined)
+
+
+def publish_marts(
+    fact: DataFrame, clients: DataFrame, products: DataFrame, root: str, start=MART_START, end=MART_END, client_id: int | None = None
+) -> Refresh:
+    """Replace both marts at once: readers of ``published_mart`` see the new pair or the old one."""
+    version = new_version_path(root, "business_marts")
+    build = build_business_mart(fact, clients, products, version, start, end, client_id)
+    kpi_path = replace_table(monthly_kpis(build.mart, ["client_name"]), version, "mart_kpi_summary")
+    spark = fact.sparkSession
+    mark_committed(spark, version)
+    return Refresh(fact=fact, mart=build.mart, kpis=spark.read.parquet(kpi_path))
+
+
+def published_mart(spark: SparkSession, root: str, mart: str) -> DataFrame | None:
+    """``mart_business_performance`` or ``mart_kpi_summary`` as last published under ``root``."""
+    version = current_version(spark, root, "business_marts")
+    return None if version is None else read_current(spark, version, mart)
+
+
+def repaired_mart_refresh(
+    spark: SparkSession, data_dir: str, root: str, upsert_start=UPSERT_START, start=MART_START, end=MART_END, client_id: int | None = None
+) -> Refresh:
+    """Upsert, repair, check and publish: the daily refresh on data that the gate would otherwise stop.
+
+    Raises ``QualityGateFailed`` when the repaired fact still doesn't pass; both
+    marts then stay as they were.
+    """
+    staged = stage_source(read_table(spark, data_dir, "source_transactions"), root, upsert_start)
+    upserted, _ = upsert_fact(read_table(spark, data_dir, "fact_transactions"), staged, root)
+    repaired = repair_fact(upserted, root)
+    log.info("repaired fact: %d surplus copies removed, %d rows quarantined", repaired.copies_removed, repaired.rows_quarantined)
+    check = check_table(repaired.fact, "fact_transactions", as_of=AS_OF)
+    enforce_gate(check.report_row)
+    clients, products = (read_table(spark, data_dir, t) for t in ("dim_clients", "dim_products"))
+    refresh = publish_marts(repaired.fact, clients, products, root, start, end, client_id)
+    refresh.report = check.report
+    return refresh
+
+
+def repaired_mart_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly KPIs after repairing the upserted fact and refreshing both marts."""
+    return repaired_mart_refresh(spark, data_dir, run_folder(spark, "refresh")).kpis

@@ -20,12 +20,14 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import re
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from terrace.functions.columns import as_date, date_parts, full_name, ntz_literal, profit, profit_margin_pct
 from terrace.operators.clean import (
@@ -358,6 +360,46 @@ def medallion_replay_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_batches(spark, layers, account_load(spark, data_dir), days, utc_now())
 
 
+def catch_up(spark: SparkSession, layers: Layers, spec: TableLoad, changes: DataFrame, now: dt.datetime) -> str:
+    """Merge the batches of many load dates into Silver at once; returns what to read.
+
+    The outcome is that of daily merges in date order: the last batch that holds
+    a key decides, and within it the latest row.
+    """
+    landed = changes.withColumnRenamed("load_date", "_landed")
+    stamped = add_audit_columns(landed, CALENDAR_START, spec.source_system, "incremental", now).withColumn("load_date", F.col("_landed"))
+    return merge_table(stamped.drop("_landed"), layers.silver, spec.table, spec.keys, ["load_date", *spec.recency], spec.seed_silver)
+
+
+def run_days(spark: SparkSession, layers: Layers, spec: TableLoad, days: Sequence[dt.date]) -> DataFrame:
+    """Daily incremental runs in the given order: the run-log row and table sizes after each day.
+
+    A failing day is logged FAILED and ends the job.
+    """
+    rows = []
+    for day in days:
+        started = time.monotonic()
+        run = run_medallion(spark, layers, spec, day, "incremental").first()
+        silver = spark.read.parquet(current_version(spark, layers.silver, spec.table))
+        rows.append((*run, spec.counts["rows_read"], silver.count(), spec.counts.get("gold_rows")))
+        log.info("%s of %s took %.1f s", spec.table, day, time.monotonic() - started)
+    sizes = [T.StructField(c, T.LongType()) for c in ("rows_read", "silver_rows", "gold_rows")]
+    return spark.createDataFrame(rows, T.StructType([*RUN_LOG_SCHEMA.fields, *sizes]))
+
+
+def incremental_load_30_days_job(spark: SparkSession, data_dir: str, n_days: int = 30) -> DataFrame:
+    """The last thirty daily account loads, one after the other, on a Silver that all earlier ones have reached."""
+    layers, spec = new_layers(spark, "medallion"), account_load(spark, data_dir)
+    changes = read_table(spark, data_dir, ACCOUNT_TABLE)
+    last = changes.agg(F.max("load_date")).first()[0]
+    if last is None:
+        return run_days(spark, layers, spec, [])
+    days = [last - dt.timedelta(days=n) for n in reversed(range(n_days))]
+    catch_up(spark, layers, spec, changes.where(F.col("load_date") < F.lit(days[0])), utc_now())
+    land_raw_batches(changes, layers, dates=days)
+    return run_days(spark, layers, spec, days)
+
+
 def medallion_rerun_failed_days_job(
     spark: SparkSession, data_dir: str, start=CALENDAR_START, end=CALENDAR_END
 ) -> DataFrame:

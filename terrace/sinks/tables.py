@@ -72,6 +72,12 @@ def replace_table(df: DataFrame, root: str, table: str, fmt: str = "parquet") ->
     return path
 
 
+def mark_committed(spark: SparkSession, version: str) -> None:
+    """Make a version folder current that several tables were written into, all at the same moment."""
+    path, fs = _hadoop_fs(spark, f"{version}/_SUCCESS")
+    fs.create(path).close()
+
+
 def _committed(spark: SparkSession, root: str, table: str) -> list[str]:
     """Version names of ``table`` that carry a reader's success marker, newest first."""
     base = f"{root.rstrip('/')}/{table}"

@@ -11,6 +11,7 @@ TABLES = (
     "dim_clients",
     "dim_products",
     "account_changes",
+    "account_extracts",
     "accounts_silver",
     "retail_orders",
     "table_specs",
