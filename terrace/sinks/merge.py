@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrace.operators.upsert import plan_upsert
@@ -26,6 +26,18 @@ def bucket_of(keys: Sequence[str], n_buckets: int) -> Column:
     return F.when(missing, F.lit(NO_KEY)).otherwise(F.concat(number.cast("string"), F.lit(f"of{n_buckets}")))
 
 
+def read_buckets(spark: SparkSession, root: str, table: str, wanted: Sequence[str]) -> DataFrame:
+    """The rows of some buckets of the current ``table``."""
+    schema = spark.read.parquet(current_version(spark, root, table)).schema
+    folders = [folder for bucket, folder in current_buckets(spark, root, table).items() if bucket in wanted]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def overwrite_buckets(rows: DataFrame, root: str, table: str, keys: Sequence[str], n_buckets: int) -> None:
+    """Make ``rows`` the whole content of their buckets; rows without a key are added."""
+    _write(rows, new_version_path(root, table) + "-merge", keys, n_buckets)
+
+
 def _write(rows: DataFrame, path: str, keys: Sequence[str], n_buckets: int) -> None:
     # The rows of a bucket come together first, so that it becomes one file, or several if it is large.
     dealt = rows.withColumn(BUCKET, bucket_of(keys, n_buckets)).hint("rebalance", BUCKET)
@@ -81,11 +93,10 @@ def merge_table(
     log.info("merge into %s: %d of %d buckets", table, len(touched), n_buckets)
     if not touched:
         return path
-    folders = [buckets[b] for b in touched if b in buckets and b != NO_KEY]
-    target = spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+    target = read_buckets(spark, root, table, [b for b in touched if b != NO_KEY])
     plan = plan_upsert(target, batch, keys, recency)
     try:
-        _write(plan.result, new_version_path(root, table) + "-merge", keys, n_buckets)
+        overwrite_buckets(plan.result, root, table, keys, n_buckets)
     finally:
         plan.release()
     return current_version(spark, root, table)

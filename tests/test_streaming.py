@@ -41,3 +41,25 @@ def test_kpi_stream_stopped_between_its_two_writes_ends_with_the_batch_result(sp
     expected = monthly_kpis(mart, ["client_name"])
     assert found.where("client_name = 'Large id'").count() == 1
     assert_same_rows(found.select(*expected.columns), [tuple(r) for r in expected.collect()])
+
+
+def test_a_micro_batch_rewrites_only_the_buckets_of_its_ids(spark, tmp_path):
+    from terrace.streaming.changes import stream_changes_to_silver
+
+    seed = read_table(spark, data_dir("sf0.001"), "accounts_silver")
+    changes = read_table(spark, data_dir("sf0.001"), "account_changes").where("last_updated_date is not null")
+    landed, root = str(tmp_path / "landed"), tmp_path / "tables"
+
+    def run():
+        return stream_changes_to_silver(spark, landed, seed, str(root), str(tmp_path / "checkpoint"))
+
+    changes.where("id % 2 = 0").coalesce(1).write.parquet(landed)
+    before = run().count()
+    files = set(root.rglob("*.parquet"))
+    one = changes.orderBy(F.desc("last_updated_date")).limit(1).withColumn("first_name", F.lit("made up"))
+    one = one.withColumn("last_updated_date", F.col("last_updated_date") + F.expr("interval 1 day"))
+    one.coalesce(1).write.mode("append").parquet(landed)
+    silver = run()
+    new = sorted(f.relative_to(root).parts[0] for f in set(root.rglob("*.parquet")) - files)
+    assert new == ["change_winners", "silver_account_changes"]
+    assert silver.where("first_name = 'made up'").count() >= 1 and silver.count() - before in (0, 1)
