@@ -149,11 +149,8 @@ def date_range(df: DataFrame, column: str = "transaction_date") -> DataFrame:
 
 def freshness(df: DataFrame, column: str = "load_date") -> DataFrame:
     """Latest non-NULL ``column`` value and how many rows carry it (no threshold)."""
-    latest = df.agg(F.max(column).alias("latest_load_date"))
-    counted = df.groupBy(column).agg(F.count(F.lit(1)).alias("rows_on_latest"))
-    return latest.join(counted, latest["latest_load_date"] == counted[column], "left").select(
-        "latest_load_date", F.coalesce("rows_on_latest", F.lit(0)).cast("bigint").alias("rows_on_latest")
-    )
+    counted = df.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    return counted.agg(F.max(column).alias("latest_load_date"), F.coalesce(F.max_by("n", column), F.lit(0)).alias("rows_on_latest"))
 
 
 def gate_verdict(report: DataFrame) -> DataFrame:
@@ -267,7 +264,3 @@ def validate_schema(df: DataFrame, expected: T.StructType) -> DataFrame:
     return df.sparkSession.createDataFrame(
         rows, "column_name string, expected_type string, actual_type string, issue string, failed_values bigint"
     )
-
-
-def empty_report(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], REPORT_SCHEMA)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from terrace.operators.clean import counted, filter_date_range, latest_per_key, preview, require_not_null
 from terrace.operators.marts import REQUIRED_FOR_MART, enrich, monthly_kpis
-from terrace.session import run_folder
+from terrace.session import table_folder
 from terrace.sinks.tables import replace_table
 from terrace.sources.tables import read_table
 
@@ -108,13 +108,13 @@ def mart_rows(spark: SparkSession, data_dir: str, start=MART_START, end=MART_END
 def business_performance_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, write and return the business performance mart for the reporting period."""
     fact, clients, products = load_star(spark, data_dir)
-    return build_business_mart(fact, clients, products, run_folder(spark, "marts")).mart
+    return build_business_mart(fact, clients, products, table_folder(spark, "marts")).mart
 
 
 def monthly_kpi_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the mart, derive ``mart_kpi_summary`` from the written mart, and return it."""
     fact, clients, products = load_star(spark, data_dir)
-    root = run_folder(spark, "marts")
+    root = table_folder(spark, "marts")
     build = build_business_mart(fact, clients, products, root)
     path = replace_table(monthly_kpis(build.mart, ["client_name"]), root, "mart_kpi_summary")
     return spark.read.parquet(path)
@@ -189,7 +189,7 @@ def client_performance_mart_job(spark: SparkSession, data_dir: str, client_id: i
 def mart_row_loss_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows read, deduplicated, clean, removed and enriched in one mart build."""
     fact, clients, products = load_star(spark, data_dir)
-    build = build_business_mart(fact, clients, products, run_folder(spark, "marts"))
+    build = build_business_mart(fact, clients, products, table_folder(spark, "marts"))
     row = (build.rows_read, build.rows_deduplicated, build.rows_clean, build.rows_removed, build.rows_enriched)
     return spark.createDataFrame(
         [row],

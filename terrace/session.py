@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+WAREHOUSE_KEY = "spark.terrace.warehouse"
 
 
 def local_session(cores: int = 8, app_name: str = "terrace") -> SparkSession:
@@ -69,3 +70,13 @@ def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder under the shared root for one run of ``job``."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{shared_root(spark)}/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def table_folder(spark: SparkSession, area: str) -> str:
+    """Where the tables of ``area`` last: a folder of the warehouse that ``spark.terrace.warehouse`` names.
+
+    A rerun then replaces the tables of the run before. Without the setting every
+    run gets a folder of its own.
+    """
+    warehouse = spark.conf.get(WAREHOUSE_KEY, None)
+    return f"{warehouse.rstrip('/')}/{area}" if warehouse else run_folder(spark, area)

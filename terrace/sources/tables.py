@@ -10,11 +10,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Raw, Silver or Gold Parquet folder."""
-    return spark.read.parquet(path)
-
-
 def raw_partition_path(root: str, load_type: str, table: str, load_date) -> str:
     """Folder of one dated raw batch: ``{root}/{load_type}/{table}/load_date={date}``."""
     return f"{root.rstrip('/')}/{load_type}/{table}/load_date={load_date}"

@@ -1,8 +1,12 @@
+import datetime as dt
+
 import pytest
 from rowcheck import assert_same_rows, data_dir, register_views
 
 from terrace.operators.quality import QualityGateFailed
-from terrace.plans import fact_loads, reference, retail, retail_star
+from terrace.plans import fact_loads, marts, reference, retail, retail_star
+from terrace.session import WAREHOUSE_KEY
+from terrace.sinks.tables import current_version, superseded_versions
 from terrace.sources.tables import read_table
 
 REPAIRED = "SELECT DISTINCT * FROM ({}) WHERE revenue IS NULL OR revenue >= 0"
@@ -60,3 +64,18 @@ def test_star_schema_joins_back_to_every_silver_row(spark, duck, scale, tmp_path
     found = star.dimensions["date"].collect()
     assert {r.date for r in found} == used and len(found) == len(used)
     assert all((r.year, r.month, r.quarter, r.month_name) == (r.date.year, r.date.month, (r.date.month + 2) // 3, r.date.strftime("%B")) for r in found)
+
+
+def test_a_second_run_replaces_the_marts_of_a_lasting_warehouse(spark, tmp_path):
+    spark.conf.set(WAREHOUSE_KEY, str(tmp_path))
+    try:
+        first = marts.monthly_kpi_summary_job(spark, data_dir("sf0.001"))
+        expected = sorted(map(tuple, first.collect()), key=repr)
+        second = marts.monthly_kpi_summary_job(spark, data_dir("sf0.001"))
+    finally:
+        spark.conf.unset(WAREHOUSE_KEY)
+    # A reader of the first run's table can still finish.
+    assert sorted(map(tuple, first.collect()), key=repr) == sorted(map(tuple, second.collect()), key=repr) == expected
+    current = current_version(spark, str(tmp_path / "marts"), "mart_kpi_summary")
+    assert all(current in f for f in second.inputFiles()) and not any(current in f for f in first.inputFiles())
+    assert len(superseded_versions(spark, str(tmp_path / "marts"), "mart_kpi_summary", dt.timedelta(0))) == 1
