@@ -15,7 +15,7 @@ from terrace.plans.marts import MART_END, MART_START, build_business_mart
 from terrace.plans.quality import AS_OF, check_table
 from terrace.session import run_folder
 from terrace.sinks.merge import merge_table
-from terrace.sinks.tables import current_version, mark_committed, new_version_path, read_current, replace_table
+from terrace.sinks.tables import current_version, mark_committed, new_version_path, read_current, remove_superseded, replace_table
 from terrace.sources.extract import since
 from terrace.sources.tables import read_table
 
@@ -225,3 +225,50 @@ def repaired_mart_refresh(
 def repaired_mart_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly KPIs after repairing the upserted fact and refreshing both marts."""
     return repaired_mart_refresh(spark, data_dir, run_folder(spark, "refresh")).kpis
+
+
+# ---------------------------------------------------------------- restatement
+
+#: Published figures whose change restates a client month, and their names in the report.
+RESTATED_FIGURES = {"total_revenue": "revenue", "total_profit": "profit", "total_orders": "orders", "completed_orders": "completed_orders"}
+
+
+def restated_months(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Client months that only one version of the KPI summary has, or whose figures differ.
+
+    NULL is a client name of its own. Each month is one row in either version, so
+    a single grouping brings the two together.
+    """
+    figures = F.struct(*[F.col(c).alias(name) for c, name in RESTATED_FIGURES.items()])
+    key = ["client_name", "year", "month"]
+    none = F.lit(None)
+    versions = old.select(*key, figures.alias("old"), none.alias("new")).unionByName(new.select(*key, none.alias("old"), figures.alias("new")))
+    months = versions.groupBy(*key).agg(*[F.first(v, ignorenulls=True).alias(v) for v in ("old", "new")])
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    before, after = (F.coalesce(f"{v}.revenue", F.lit(0).cast("decimal(28,2)")) for v in ("old", "new"))
+    pairs = [F.col(f"{v}.{name}").alias(f"{v}_{name}") for name in RESTATED_FIGURES.values() for v in ("old", "new")]
+    return months.where(~F.col("old").eqNullSafe(F.col("new"))).select(
+        *key, change.alias("change"), *pairs[:2], (after - before).cast("decimal(29,2)").alias("revenue_change"), *pairs[2:]
+    )
+
+
+def restate_published_marts(spark: SparkSession, data_dir: str, root: str, upsert_start=UPSERT_START) -> DataFrame:
+    """Refresh the marts published under ``root`` and return the client months whose figures changed.
+
+    When nothing is published yet, the repaired fact is published first. A
+    refresh that fails leaves the published version in place. The replaced
+    version goes once the report is written, if this program wrote it.
+    """
+    if current_version(spark, root, "business_marts") is None:
+        fact, clients, products = (read_table(spark, data_dir, t) for t in ("fact_transactions", "dim_clients", "dim_products"))
+        publish_marts(repair_fact(fact, f"{root}/first_publication").fact, clients, products, root)
+    published = published_mart(spark, root, "mart_kpi_summary")
+    refresh = repaired_mart_refresh(spark, data_dir, root, upsert_start)
+    report = replace_table(restated_months(published, refresh.kpis), root, "mart_restatements")
+    remove_superseded(spark, root, "business_marts")
+    return spark.read.parquet(report)
+
+
+def mart_restatement_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the refresh with recent source rows changes in the monthly KPIs that report users have seen."""
+    return restate_published_marts(spark, data_dir, run_folder(spark, "restatement"))

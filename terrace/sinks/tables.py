@@ -11,8 +11,9 @@ A table that is merged by key is split into hash buckets, one folder each
 touched, so a table consists of the newest copy of every bucket.  Rows without a
 key match nothing and are never replaced: those of all versions count.
 
-Nothing here removes old versions.  ``superseded_versions`` names those that no
-new reader needs, for the owner of the storage to expire.
+``superseded_versions`` names the versions that no new reader needs, for the
+owner of the storage to expire.  ``remove_superseded`` removes only those that the
+running program wrote itself.
 
 Raw folders are dated: ``{root}/{load_type}/{table}/load_date={date}``.  A
 rerun replaces only the dates it writes.
@@ -30,6 +31,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 #: Partition column of tables split by key, and the bucket of rows without one.
 BUCKET, NO_KEY = "_bucket", "none"
+#: Names of the version folders that this program has begun to write.
+_OWN_VERSIONS: set[str] = set()
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -57,8 +60,9 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 
 def new_version_path(root: str, table: str) -> str:
     """A fresh, time-ordered version folder for ``table``."""
-    micros = time.time_ns() // 1000
-    return f"{root.rstrip('/')}/{table}/v{micros:020d}-{uuid.uuid4().hex[:8]}"
+    name = f"v{time.time_ns() // 1000:020d}-{uuid.uuid4().hex[:8]}"
+    _OWN_VERSIONS.add(name)
+    return f"{root.rstrip('/')}/{table}/{name}"
 
 
 def replace_table(df: DataFrame, root: str, table: str, fmt: str = "parquet") -> str:
@@ -134,6 +138,21 @@ def superseded_versions(spark: SparkSession, root: str, table: str, older_than:
     return [f"{root.rstrip('/')}/{table}/{n}" for n in committed if n not in used and replaced_at.get(n, limit) < limit]
 
 
+def remove_superseded(spark: SparkSession, root: str, table: str) -> list[str]:
+    """Remove the versions of ``table`` that this program wrote and has replaced since; returns those of other programs.
+
+    For data that must not outlive its replacement. A reader of a removed version fails.
+    """
+    left = []
+    for folder in superseded_versions(spark, root, table, dt.timedelta(0)):
+        if folder.rsplit("/", 1)[1].removesuffix("-merge").removesuffix("-buckets") in _OWN_VERSIONS:
+            path, fs = _hadoop_fs(spark, folder)
+            fs.delete(path, True)
+        else:
+            left.append(folder)
+    return left
+
+
 def read_current(spark: SparkSession, root: str, table: str, fmt: str = "parquet") -> DataFrame | None:
     """The current version of ``table``, or None if it was never written."""
     path = current_version(spark, root, table)

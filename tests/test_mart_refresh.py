@@ -79,3 +79,20 @@ def test_a_second_run_replaces_the_marts_of_a_lasting_warehouse(spark, tmp_path)
     current = current_version(spark, str(tmp_path / "marts"), "mart_kpi_summary")
     assert all(current in f for f in second.inputFiles()) and not any(current in f for f in first.inputFiles())
     assert len(superseded_versions(spark, str(tmp_path / "marts"), "mart_kpi_summary", dt.timedelta(0))) == 1
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_restated_months_are_those_whose_published_figures_changed(spark, duck, scale, tmp_path):
+    register_views(duck, data_dir(scale))
+    kpis = reference.query("monthly_kpi_summary", business_performance_mart="business_performance_mart")
+    upserted = duck.execute(f"CREATE OR REPLACE TABLE upserted AS {REPAIRED.format(reference.query('fact_upsert_from_source'))}")
+    upserted.execute(f"CREATE OR REPLACE TABLE repaired AS {REPAIRED.format('SELECT * FROM fact_transactions')}")
+    for fact, version in (("repaired", "published_kpis"), ("upserted", "refreshed_kpis")):
+        duck.execute(f"CREATE OR REPLACE VIEW fact_transactions AS SELECT * FROM {fact}")
+        duck.execute(f"CREATE OR REPLACE TABLE {version} AS {kpis}")
+    expected = duck.execute(reference.query("mart_restatement_report")).fetchall()
+    assert expected
+    assert_same_rows(fact_loads.restate_published_marts(spark, data_dir(scale), str(tmp_path)), expected)
+    assert superseded_versions(spark, str(tmp_path), "business_marts", dt.timedelta(0)) == []
+    if scale == "odd":
+        assert fact_loads.restate_published_marts(spark, data_dir(scale), str(tmp_path)).count() == 0

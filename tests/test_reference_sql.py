@@ -3,7 +3,7 @@
 import pytest
 from rowcheck import assert_same_rows, data_dir, register_views
 
-from terrace.plans import fact_loads, marts, quality, reference
+from terrace.plans import dashboards, fact_loads, marts, quality, reference
 
 MART = {"business_performance_mart": "business_performance_mart"}
 
@@ -17,6 +17,8 @@ CASES = [
     (marts.client_performance_mart_job, "client_performance_mart", MART),
     (marts.mart_preview_top5_job, "mart_preview_top5", MART),
     (marts.mart_row_loss_report_job, "mart_row_loss_report", MART),
+    (dashboards.kpi_dashboard_cube_job, "kpi_dashboard_cube", MART),
+    (dashboards.client_retention_cohorts_job, "client_retention_cohorts", MART),
     (quality.quality_gate_job, "quality_gate", {}),
     (quality.null_profile_job, "null_profile", {}),
     (quality.transaction_date_range_job, "transaction_date_range", {}),
