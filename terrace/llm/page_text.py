@@ -3,8 +3,8 @@
 A page is a run of words and tags. Words score above 0 and tags below, by
 weights learned from pages whose markup names their article. One linear scan
 finds the contiguous region with the greatest sum, which is the main text.
-Elements that are never main text, such as menus or adverts, don't count as
-words and are left out where they stand inside the region.
+The same pages teach which class, id and role names mark menus, adverts and other
+furniture. Its words don't count and are left out where it stands in the region.
 """
 
 from __future__ import annotations
@@ -34,15 +34,19 @@ _TOKEN = re.compile(
     re.S | re.I,
 )
 _MARKS = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
-#: Elements that never hold main text.
+#: Elements that never hold main text, unless they hold most of the page.
 _NEVER = frozenset("nav aside form button footer menu dialog label fieldset".split())
-#: Words in the class, id or role of elements that never hold main text.
-_NEVER_MARKS = re.compile(
-    r"(?:^|[^a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|popup|modal|newsletter|subscribe|signup|login|"
-    r"comments?|commentlist|disqus|replies|respond|sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|masthead|site-header|page-header|"
-    r"topbar|toolbar|share|sharing|social|related|recommended|widget|pagination|pager|search|contentinfo|complementary)(?:$|[^a-z])",
-    re.I,
-)
+#: Words in the class, id or role of elements that rarely hold main text. Labelled pages add to them and overrule them.
+FURNITURE = (
+    "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr notice popup modal "
+    "newsletter subscribe signup login comment comments commentlist disqus reply replies respond sidebar menu nav navbar navigation breadcrumb "
+    "breadcrumbs footer masthead topbar toolbar share sharing social related recommended widget pagination pager search contentinfo complementary"
+).split()
+#: Pages that a word of ``FURNITURE`` counts for, and the log odds below which a word marks furniture.
+_PRIOR, _MARKED = 20, -2.0
+#: A name with one of these tells how the page is laid out, such as has-sidebar or comments-open.
+_STATES = frozenset("has no with without is open opened closed enabled disabled hidden visible active free on off".split())
+_NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Tags that can stand in a head, besides elements that are left out whole; any other tag ends it.
 _HEAD = frozenset("meta link base".split())
 _ARTICLE = frozenset(("article", "main"))
@@ -54,78 +58,161 @@ _INLINE = frozenset(
 )
 
 
-@dataclass
+@dataclass(slots=True)
 class Piece:
     """A tag, or the text between two tags."""
 
     tag: str
     text: str = ""
     words: int = 0
-    never: bool = False
-    article: bool = False
+    element: int = 0
+
+
+@dataclass(slots=True)
+class Element:
+    """A block element: its pieces are ``first`` to ``last`` - 1, its words those between two running counts."""
+
+    tag: str
+    names: frozenset[str]
+    parent: int
+    first: int
+    words_before: int
+    last: int = 0
+    words_upto: int = 0
+
+    def holds(self, other: Element) -> bool:
+        return self.first <= other.first and other.last <= self.last
 
 
-def pieces(page: str) -> Iterable[Piece]:
-    """Tags and texts in page order. An end tag closes all that was opened since its start tag."""
-    stack: list[tuple[str, bool, bool]] = []
-    never = article = head = False
-    for found in _TOKEN.finditer(page):
-        name = found[3]
+def names_in(attributes: str) -> frozenset[str]:
+    """Lower-case words in the class, id, role and label of a tag; names that state a layout give none."""
+    found = set()
+    for mark in _MARKS.finditer(attributes):
+        for name in mark[1].strip("\"'").split():
+            parts = [part.lower() for part in _NAME_PARTS.findall(name)]
+            if _STATES.isdisjoint(parts):
+                found.update(parts)
+    return frozenset(found)
+
+
+def read_page(page: str) -> tuple[list[Piece], list[Element]]:
+    """Tags and texts in page order, and the elements around them; the first element is the page.
+
+    An end tag closes all that was opened since its start tag.
+    """
+    found: list[Piece] = []
+    elements = [Element("", frozenset(), -1, 0, 0)]
+    stack, words, head = [0], 0, False
+
+    def close(depth: int) -> None:
+        for i in stack[depth:]:
+            elements[i].last, elements[i].words_upto = len(found), words
+        del stack[depth:]
+
+    for token in _TOKEN.finditer(page):
+        name = token[3]
         if name is None:
-            text = found[0]
+            text = token[0]
             if text[0] != "<" or text == "<":
                 text = html.unescape(text) if "&" in text else text
-                yield Piece("", text, len(text.split()), never, article)
+                found.append(Piece("", text, len(text.split()), stack[-1]))
+                words += found[-1].words
             continue
         name = name.lower()
         if name == "head":
-            head = not found[2]
+            head = not token[2]
             continue
         if head:
             if name in _HEAD:
                 continue
             head = False
-        if found[2]:
-            for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] == name:
-                    _, never, article = stack[i]
-                    del stack[i:]
+        if token[2]:
+            found.append(Piece(name, element=stack[-1]))
+            for depth in range(len(stack) - 1, 0, -1):
+                if elements[stack[depth]].tag == name:
+                    close(depth)
                     break
-        elif name not in _VOID and name not in _INLINE and name != "p":
-            stack.append((name, never, article))
-            article = article or name in _ARTICLE
-            if not never:
-                marks = " ".join(m[1] for m in _MARKS.finditer(found[4])) if found[4] else ""
-                page_header = name == "header" and not article
-                never = name in _NEVER or page_header or bool(marks and name not in ("html", "body") and _NEVER_MARKS.search(marks))
-        yield Piece(name, never=never, article=article)
+        else:
+            if name not in _VOID and name not in _INLINE and name != "p":
+                names = names_in(token[4]) if token[4] and name not in ("html", "body") else frozenset()
+                elements.append(Element(name, names, stack[-1], len(found), words))
+                stack.append(len(elements) - 1)
+            found.append(Piece(name, element=stack[-1]))
+    close(0)
+    return found, elements
+
+
+def _log_odds(inside: Counter, outside: Counter) -> dict[str, float]:
+    return {x: math.log((inside[x] + 1) / (outside[x] + 1)) for x in inside | outside}
 
 
 @dataclass
 class PageWeights:
-    """Scores of a word and of each tag; ``other`` is for tags that no labelled page had."""
+    """Scores of a word and of each tag, and the log odds that an element with a name holds the article.
+
+    ``other`` is for tags that no labelled page had; unknown names say nothing.
+    """
 
     word: float = 1.0
     tags: dict[str, float] = field(default_factory=dict)
     other: float = -1.0
+    names: dict[str, float] = field(default_factory=lambda: _log_odds(Counter(), Counter(dict.fromkeys(FURNITURE, _PRIOR))))
 
     @classmethod
     def learn(cls, pages: Iterable[str]) -> PageWeights:
-        """Log odds of standing inside an article, where the pages' markup names one.
+        """Weights from pages whose markup names their article.
 
-        They are at least 0.1 for words and between -1 and -0.1 for tags, so
-        that a link or a list does not split an article.
+        Names count for the article where their element is or holds it, against
+        it where they stand apart. A word scores between 0.1 and 1 and a tag
+        between -1 and -0.1, by their log odds of standing inside an article: a
+        link of one or two words scores below 0, a sentence above.
         """
+        start = cls()
         inside, outside = Counter(), Counter()
+        holds, apart = Counter(), Counter(dict.fromkeys(FURNITURE, _PRIOR))
         for page in pages:
-            for piece in pieces(page):
-                (inside if piece.article and not piece.never else outside)[piece.tag] += piece.words if not piece.tag else 1
+            found, elements = read_page(page)
+            never = start.furniture(elements)
+            articles = _articles(elements, never)
+            if not articles:
+                continue
+            for element in elements:
+                if any(element.holds(a) for a in articles):
+                    holds.update(element.names)
+                elif not any(a.holds(element) for a in articles):
+                    apart.update(element.names)
+            within = [any(a.holds(e) for a in articles) and not n for e, n in zip(elements, never)]
+            for piece in found:
+                (inside if within[piece.element] else outside)[piece.tag] += piece.words if not piece.tag else 1
         if not inside:
-            return cls()
-        odds = {tag: math.log((inside[tag] + 1) / (outside[tag] + 1)) for tag in inside | outside}
-        return cls(max(odds.pop("", 1.0), 0.1), {t: min(max(o, -1.0), -0.1) for t, o in odds.items()})
+            return start
+        odds = _log_odds(inside, outside)
+        word = min(max(odds.pop("", 1.0), 0.1), 1.0)
+        return cls(word, {t: min(max(o, -1.0), -0.1) for t, o in odds.items()}, names=_log_odds(holds, apart))
+
+    def furniture(self, elements: list[Element]) -> list[bool]:
+        """For each element, whether it is a menu, advert or the like, or stands in one.
+
+        An element with most words of the page and its article, or without
+        articles its top heading, is a frame around the page whatever its name.
+        So is a form with most words.
+        """
+        marked = [e.tag in _NEVER or any(self.names.get(n, 0.0) < _MARKED for n in e.names) for e in elements]
+        centre = next((e for e, m in zip(elements, marked) if e.tag in _ARTICLE and not m), None)
+        headings = [e for e in elements if e.tag == "h1"] if centre is None else [centre]
+        total, never = elements[0].words_upto, []
+        for element, mark in zip(elements, marked):
+            if element.parent >= 0 and never[element.parent]:
+                never.append(True)
+                continue
+            if element.tag == "header" and not mark:
+                mark = not _within_article(element, elements)
+            if mark and 2 * (element.words_upto - element.words_before) > total:
+                mark = element.tag not in ("form", *_ARTICLE) and not any(element.holds(h) for h in headings)
+            never.append(mark)
+        return never
 
-    def region(self, found: list[Piece]) -> tuple[int, int]:
+    def region(self, found: list[Piece], never: list[bool]) -> tuple[int, int]:
         """First and last + 1 of the pieces with the greatest sum; of equal sums the first.
 
         What is left out anyway costs little, so it does not part a text in two.
@@ -133,7 +220,7 @@ class PageWeights:
         best = total = 0.0
         start, at = 0, (0, 0)
         for i, piece in enumerate(found):
-            if piece.never:
+            if never[piece.element]:
                 total -= 0.1
             elif piece.tag:
                 total += self.tags.get(piece.tag, self.other)
@@ -146,13 +233,19 @@ class PageWeights:
         return at
 
     def main_text(self, page: str | None) -> str:
-        """The blocks of the main text, one a line; empty if there is none."""
-        found = list(pieces(page or ""))
-        first, last = self.region(found)
+        """The blocks of the main text, one a line; empty if there is none.
+
+        An article that the region reaches into is taken to its ends.
+        """
+        found, elements = read_page(page or "")
+        never = self.furniture(elements)
+        first, last = self.region(found, never)
+        reached = [a for a in _articles(elements, never) if a.first < last and first < a.last]
+        first, last = min([first, *(a.first for a in reached)]), max([last, *(a.last for a in reached)])
         blocks, block = [], []
         for piece in found[first:last]:
             if not piece.tag:
-                if not piece.never:
+                if not never[piece.element]:
                     block.append(piece.text)
             elif piece.tag == "br":
                 block.append(" ")
@@ -163,11 +256,32 @@ class PageWeights:
         return "\n".join(text for b in blocks if (text := " ".join(b.split())))
 
 
+def _within_article(element: Element, elements: list[Element]) -> bool:
+    while element.parent >= 0:
+        element = elements[element.parent]
+        if element.tag in _ARTICLE:
+            return True
+    return False
+
+
+def _articles(elements: list[Element], never: list[bool]) -> list[Element]:
+    """The article elements of a page that are no furniture, or its main element if it has none."""
+    for tag in ("article", "main"):
+        if found := [e for e, n in zip(elements, never) if e.tag == tag and not n]:
+            return found
+    return []
+
+
 def learn_weights(pages: DataFrame, sample: int = SAMPLE) -> PageWeights:
     """Weights from up to ``sample`` pages with an article or main element, those with the least hashes."""
-    labelled = pages.where(F.col("html").rlike("(?i)<(article|main)[ >]") & (F.char_length("html") <= LONGEST))
-    rows = labelled.select("html").orderBy(F.xxhash64("html")).limit(sample).collect()
-    return PageWeights.learn(row.html for row in rows)
+    labelled = F.col("html").rlike("(?i)<(article|main)[ >]") & (F.char_length("html") <= LONGEST)
+    hashed = pages.select("html", F.when(labelled, F.xxhash64("html")).alias("hash"))
+    # Only hashes are sorted; the pages themselves are fetched once it is known which.
+    chosen = [r.hash for r in hashed.select("hash").where("hash is not null").distinct().orderBy("hash").limit(sample).collect()]
+    if not chosen:
+        return PageWeights()
+    rows = hashed.where(F.col("hash") <= chosen[-1]).select("html").distinct().collect()
+    return PageWeights.learn(row.html for row in sorted(rows))
 
 
 def main_texts(pages: DataFrame, weights: PageWeights) -> DataFrame:

@@ -218,6 +218,39 @@ def test_main_text_without_page_furniture():
     assert pa.array([weights.main_text("<p>x" * 20000)])[0].as_py().count("\n") == 19999
 
 
+ARTICLE = "<h1>A title</h1><p>Some words of text that go on for a while.</p>"
+TEXT = "A title\nSome words of text that go on for a while."
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div class='layout has-sidebar'>{ARTICLE}<div class=sidebar>More to read</div></div>",
+        f"<div id=content class=no-sidebar>{ARTICLE}</div><div id=comments><p>First!</p></div>",
+        f"<article class='post comments-open'>{ARTICLE}</article>",
+        f"<form action=/><nav><a>Home</a></nav>{ARTICLE}</form>",
+        f"<div class='right-sidebar'><div class='ad-slot'>Buy</div>{ARTICLE}</div>",
+        f"<ul><li><a>Home</a></li><li><a>About us</a></li></ul><div>{ARTICLE}</div><ul><li><a>Terms</a></li><li><a>Help</a></li></ul>",
+        f"<article>{ARTICLE}</article><div class=comments><article><p>{'I do not agree at all. ' * 20}</p></article></div>",
+    ],
+)
+def test_main_text_of_common_layouts(page):
+    labelled = f"<nav><ul><li><a>Home</a></li></ul></nav><div class=page><article>{ARTICLE}</article></div><div class=teaser>Read this</div>"
+    weights = page_text.PageWeights.learn([labelled] * 20)
+    assert weights.main_text(page) == TEXT
+    # A name that labelled pages only have apart from the article marks furniture too.
+    assert weights.main_text(page + "<div class=teaser><p>Words that no list of names would ever leave out of it.</p></div>") == TEXT
+
+
+def test_main_texts_keep_every_page_and_column(spark):
+    rows = [(1, "u", f"<article>{ARTICLE}</article>", "x"), (1, "u", f"<article>{ARTICLE}</article>", "x"), (2, None, None, None), (3, "u", "", "y"), (None, "u", "<p>" + "word " * 50000, "z")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
+    found = page_text.main_texts(pages, page_text.learn_weights(pages)).select("page.*", F.col("text").alias("found")).collect()
+    assert sorted((r.text or "", len(r.found)) for r in found) == [("", 0), ("x", len(TEXT)), ("x", len(TEXT)), ("y", 0), ("z", 249999)]
+    none = pages.limit(0)
+    assert page_text.main_texts(none, page_text.learn_weights(none)).count() == 0
+
+
 def test_main_text_after_an_open_head_or_a_custom_element():
     weights = page_text.PageWeights()
     head = "<html><head id=menu><meta charset=utf-8><title>Site</title><link rel=icon href=x>"
