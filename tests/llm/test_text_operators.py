@@ -184,6 +184,24 @@ def test_shards_have_near_equal_bytes(spark, n_shards):
     assert len({(r.text, r.shard) for r in found}) == len({r.text for r in found})
 
 
+def test_shards_split_by_several_measures_to_a_target_size(spark):
+    texts = [prose(i, 20 * (1 + i % 40)) for i in range(800)]
+    texts = [t.translate(str.maketrans("aeiou", "áéíóú")) if i % 2 else t.replace(" ", "") if i % 3 else t for i, t in enumerate(texts)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    total = sum(len(t.encode()) + 1 for t in texts)
+    points = docs.select(shards.text_size(F.col("text")).alias("size"), *shards.coordinates(F.col("text")))
+    assert len({node[0] for node in shards.plan_shards(points, 16).nodes}) > 1
+    for n in (1, 6):
+        sizes = shards.sharded(docs, target_bytes=total // n).groupBy("shard").agg(F.sum(F.octet_length("text") + 1)).collect()
+        assert len(sizes) == n and all(abs(size - total / n) < 0.1 * total / n for _, size in sizes)
+
+
+def test_slots_have_no_gaps(spark):
+    rows = spark.createDataFrame([(i % 90, i % 7, i, i % 3) for i in range(300)], "doc_id long, checksum long, size long, shard int")
+    slots = shards.numbered(rows, "shard", per_task=20).groupBy("shard").agg(F.sort_array(F.collect_list("slot"))).collect()
+    assert [list(found) for _, found in slots] == [list(range(100))] * 3
+
+
 def test_shards_take_odd_rows(odd_docs, no_docs):
     assert {r.shard for r in shards.sharded(odd_docs).collect()} <= set(range(8))
     assert shards.sharded(no_docs).count() == 0
