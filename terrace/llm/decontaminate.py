@@ -29,6 +29,8 @@ Q = 8
 EDITS = 0.1
 #: Bytes of benchmark text that a task holds at a time.
 BLOCK_BYTES = 1 << 20
+#: Shared q-grams that are counted at a time.
+PART = 1 << 21
 LEAK = "array<struct<item_id:bigint,edits:int>>"
 _U = np.uint64
 _SPREAD = _U(0x9E3779B97F4A7C15)
@@ -93,11 +95,7 @@ class PassageIndex:
         hits, low, times = hits[times > 0], low[times > 0], times[times > 0]
         if not len(hits):
             return {}
-        entry = np.repeat(low - np.append(0, np.cumsum(times)[:-1]), times) + np.arange(times.sum())
-        item = self.item[entry]
-        diagonal = np.repeat(hits, times) - self.place[entry] + (1 << 31)
-        band = diagonal >> self.width[item]
-        bands, counts = np.unique(np.concatenate([item << 40 | band, item << 40 | (band - 1)]), return_counts=True)
+        bands, counts = self._shared(hits, low, times)
         enough = counts >= self.least[bands >> 40]
         found: dict[int, dict[int, int]] = {}
         for key in bands[enough].tolist():
@@ -113,6 +111,27 @@ class PassageIndex:
                         found.setdefault(row, {})[i] = edits
         return found
 
+    def _shared(self, hits: np.ndarray, low: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Bands of diagonals with the q-grams that they share.
+
+        A text and a passage of few different q-grams share very many. They are
+        counted part by part, so that memory doesn't grow with their number.
+        """
+        upto = np.cumsum(times)
+        ends = np.unique(np.append(np.searchsorted(upto, np.arange(PART, upto[-1], PART)) + 1, len(hits)))
+        bands, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for a, b in zip(np.append(0, ends[:-1]), ends):
+            n = times[a:b]
+            entry = np.repeat(low[a:b] - np.append(0, np.cumsum(n)[:-1]), n) + np.arange(n.sum())
+            item = self.item[entry]
+            band = (np.repeat(hits[a:b], n) - self.place[entry] + (1 << 31)) >> self.width[item]
+            found, shared = np.unique(np.concatenate([item << 40 | band, item << 40 | (band - 1)]), return_counts=True)
+            if len(bands):
+                found, at = np.unique(np.concatenate([bands, found]), return_inverse=True)
+                shared = np.bincount(at, np.concatenate([counts, shared])).astype(np.int64)
+            bands, counts = found, shared
+        return bands, counts
+
     def leaks(self, texts: pa.Array) -> pa.Array:
         out: list[list[dict[str, int]]] = [[] for _ in range(len(texts))]
         for first, data, offsets in slices(texts):
@@ -163,14 +182,22 @@ def with_leaks(docs: DataFrame, index: PassageIndex) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without a benchmark passage; NULL and empty texts stay."""
+    """The rows of ``docs`` without a benchmark passage; NULL and empty texts stay.
+
+    Passages without an id count like all others.
+    """
+    benchmark = benchmark.withColumn("item_id", F.coalesce("item_id", F.lit(-1)))
     for i, index in enumerate(passage_blocks(benchmark)):
         docs = with_leaks(written(docs, "clean-documents") if i else docs, index).where(F.size("leaks") == 0).select("document.*")
     return docs
 
 
 def benchmark_leaks_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row for each document and benchmark passage that it holds, with the edits between them."""
+    """One row for each document and benchmark passage that it holds, with the edits between them.
+
+    A passage without an id can't be named and is left out. Equal documents get
+    equal rows. Long texts of few different letters take time, but no more memory.
+    """
     docs = documents(spark, data_dir).select("doc_id", "text")
     found = None
     for index in passage_blocks(read_table(spark, data_dir, "benchmark")):

@@ -1,7 +1,9 @@
 import collections
 import hashlib
+import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -112,7 +114,9 @@ def test_copies_of_passages_are_found(spark, odd_docs):
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, leaks long")
     benchmark = spark.createDataFrame([(1, passage), (2, None), (3, "short"), (None, prose(3))], "item_id long, text string")
     assert [r.doc_id for r in decontaminate.drop_contaminated(docs, benchmark).orderBy("doc_id").collect()] == [3, 4]
-    assert decontaminate.drop_contaminated(odd_docs, benchmark).count() == odd_docs.count()
+    # One of the odd texts begins with the passage that has no id.
+    kept = decontaminate.drop_contaminated(odd_docs, benchmark)
+    assert kept.count() == odd_docs.count() - 1 and kept.where(F.col("text").contains(prose(3))).count() == 0
     assert decontaminate.drop_contaminated(docs, benchmark.limit(0)).count() == 5
 
 
@@ -276,3 +280,37 @@ def test_main_text_after_an_open_head_or_a_custom_element():
         assert weights.main_text(head + start + "<p>Some words of text.</p>") == "Some words of text."
     page = "<title-bar>Some words of a title</title-bar><p>and then some <svg-icon></svg-icon>more text after that.</p>"
     assert weights.main_text(page) == "Some words of a title\nand then some\nmore text after that."
+
+
+def least_edits(passage, text):
+    """Least edits between ``passage`` and any part of ``text``, by the plain table of all prefixes."""
+    row = [0] * (len(text) + 1)
+    for i, letter in enumerate(passage, 1):
+        before, row[0] = row[0], i
+        for j, other in enumerate(text, 1):
+            before, row[j] = row[j], min(before + (letter != other), row[j] + 1, row[j - 1] + 1)
+    return min(row)
+
+
+@pytest.mark.parametrize("part", [50, decontaminate.PART])
+def test_leaks_agree_with_plain_edit_distance(monkeypatch, part):
+    monkeypatch.setattr(decontaminate, "PART", part)
+    draw = random.Random(5)
+    passages = ["".join(draw.choices("abcdefgh", k=draw.randint(40, 90))) for _ in range(12)] + ["0" * 60]
+    texts = ["0" * 300, "", None]
+    for passage in passages * 5:
+        copy = list(passage)
+        for _ in range(draw.randint(0, 12)):
+            copy[draw.randrange(len(copy))] = draw.choice(["", "x", "ab"])
+        texts.append("".join(draw.choices("abcdefgh", k=50)) + "".join(copy) + "".join(draw.choices("abcdefgh", k=50)))
+    index = decontaminate.PassageIndex.build(np.arange(len(passages)), pa.array(passages))
+    found = index.leaks(pa.array(texts)).to_pylist()
+    for text, leaks in zip(texts, found):
+        edits = {i: least_edits(p, text or "") for i, p in enumerate(passages)}
+        assert {x["item_id"]: x["edits"] for x in leaks} == {i: e for i, e in edits.items() if e <= index.edits[i]}
+
+
+def test_passages_without_an_id_are_dropped_too(spark):
+    benchmark = spark.createDataFrame([(None, prose(70)), (1, None)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, prose(70)), (2, prose(71)), (3, None)], "doc_id long, text string")
+    assert sorted(r.doc_id for r in decontaminate.drop_contaminated(docs, benchmark).collect()) == [2, 3]
