@@ -81,7 +81,33 @@ def test_near_duplicates_form_classes(spark, no_docs):
     assert near_duplicates.drop_near_duplicates(no_docs).count() == 0
 
 
-def test_near_duplicates_of_a_large_band_all_meet(spark):
+@pytest.mark.parametrize("group_texts", [2000, 3])
+def test_near_duplicates_are_those_of_a_comparison_of_all_pairs(spark, monkeypatch, group_texts):
+    monkeypatch.setattr(near_duplicates, "GROUP_TEXTS", group_texts)
+    # Made-up texts with up to six changed words each; no run of words is in many of them, so all weigh the same.
+    r, texts = random.Random(3), []
+    for base in range(30):
+        for _ in range(r.choice([1, 2, 3, 6])):
+            words = prose(base, r.choice([100, 100, 110])).split()
+            for at in r.sample(range(len(words)), r.randint(0, 6)):
+                words[at] = f"changed{r.random()}"
+            texts.append(words)
+    runs = [collections.Counter(tuple(w[i : i + 5]) for i in range(len(w) - 4)) for w in texts]
+    expected = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if (runs[a] & runs[b]).total() >= 0.8 * (runs[a] | runs[b]).total():
+                expected = [expected[b] if x == expected[a] else x for x in expected]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    rows = near_duplicates.with_classes(docs).select("document.doc_id", "root").collect()
+    found = {r.doc_id: r.root for r in rows}
+    assert len(set(expected)) < len(texts)
+    assert all((found[a] == found[b]) == (expected[a] == expected[b]) for a in found for b in found)
+
+
+@pytest.mark.parametrize("group_texts", [2000, 100])
+def test_near_duplicates_of_a_large_band_all_meet(spark, monkeypatch, group_texts):
+    monkeypatch.setattr(near_duplicates, "GROUP_TEXTS", group_texts)
     # Made-up texts: all share most of their words and are just below the limit, two of each kind are just above it.
     shared = prose(1, 887)
     rows = [(2 * i + j, " ".join((shared, prose(1000 + i, 8), prose(2000 + 2 * i + j, 50)))) for i in range(80) for j in (0, 1)]
