@@ -537,10 +537,3 @@ def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
         "old_type",
         "new_type",
     )
-
-
-def schema_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the account changes by date and report schema changes between the batches."""
-    layers = new_layers(spark, "medallion")
-    land_raw_batches(read_table(spark, data_dir, ACCOUNT_TABLE), layers)
-    return schema_drift(spark, f"{layers.raw}/incremental/{ACCOUNT_TABLE}")
