@@ -15,64 +15,81 @@ CUBE_COLUMNS = (
     "period", "year", "quarter", "month", "by_region", "client_region", "by_segment", "client_segment",
     "by_category", "product_category", "total_revenue", "total_profit", "orders", "clients",
 )
+PERIODS = ("all", "year", "quarter", "month")
 
 
 # ---------------------------------------------------------------- cube
 
 
-def with_levels(rows: DataFrame, attributes: dict[str, str]) -> DataFrame:
-    """Each row once for every subset of the flags in ``attributes`` (flag: its attribute)."""
-    for flag in attributes:
-        rows = rows.withColumn(flag, F.explode(F.array(F.lit(False), F.lit(True))))
-    return rows
-
-
 def join_groups(facts: DataFrame, dim: DataFrame, key: str, attributes: dict[str, str]) -> DataFrame:
-    """Facts at every level of ``attributes``, once for each group that their ``key`` belongs to.
+    """Facts at every level of ``attributes`` (flag: its attribute), once for each group that their ``key`` belongs to.
 
     ``copies`` says how many rows of ``dim`` put the key into the group: sums
     count a fact once for each, distinct counts once. A key without a row in
-    ``dim`` is in the group of NULLs.
+    ``dim`` is in the group of NULLs. All groups of a key are one row of the
+    join, so facts are repeated only after they have been shuffled.
     """
-    groups = with_levels(dim.select(key, *attributes.values()), attributes)
-    groups = groups.withColumns({a: F.when(F.col(flag), F.col(a)) for flag, a in attributes.items()})
-    groups = groups.groupBy(key, *attributes, *attributes.values()).agg(F.count(F.lit(1)).cast("int").alias("copies"))
-    joined = with_levels(facts, attributes).join(groups, [key, *attributes], "left")
-    copies = F.coalesce("copies", F.lit(1))
-    return joined.withColumns({"revenue": F.col("revenue") * copies, "profit": F.col("profit") * copies})
+    flags, names = list(attributes), list(attributes.values())
+    levels = dim.select(key, *names)
+    alone = dim.sparkSession.range(1).select(*[F.lit(None).cast(dim.schema[a].dataType).alias(a) for a in names])
+    for flag, name in attributes.items():
+        levels, alone = (rows.withColumn(flag, F.explode(F.array(F.lit(False), F.lit(True)))) for rows in (levels, alone))
+        levels = levels.withColumn(name, F.when(F.col(flag), F.col(name)))
+    groups = levels.groupBy(key, *flags, *names).agg(F.count(F.lit(1)).cast("int").alias("copies"))
+    group = F.struct(*flags, *names, "copies")
+    per_key = groups.groupBy(key).agg(F.collect_list(group).alias("groups"))
+    unknown = alone.withColumn("copies", F.lit(1)).agg(F.collect_list(group).alias("unknown"))
+    joined = facts.join(per_key, key, "left").crossJoin(F.broadcast(unknown))
+    joined = joined.withColumn("group", F.explode(F.coalesce("groups", "unknown")))
+    copies = F.col("group.copies")
+    return joined.withColumns({"revenue": F.col("revenue") * copies, "profit": F.col("profit") * copies}).select(
+        *facts.columns, *[F.col("group")[c].alias(c) for c in (*flags, *names)]
+    )
 
 
 def dashboard_cube(clean: DataFrame, clients: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue, profit, distinct orders and distinct clients at 32 levels, from one row per order.
 
     The levels are four periods by each subset of region, segment and category.
-    Rows shrink to one per client, product and month before anything is
-    repeated for the levels. An order has one client, product and month, so
-    orders add up; only clients are counted apart.
+    An order has one client, product and month, so orders add up. So do clients
+    once each is counted only in its first month of a period: rows shrink to one
+    per month and group before they are repeated for the periods.
     """
-    sums = [F.sum(c).alias(c) for c in ("revenue", "profit", "orders")]
     dates = ["year", "quarter", "month"]
     category = {"by_category": "product_category"}
     client = {"by_region": "client_region", "by_segment": "client_segment"}
-    facts = clean.withColumns(date_parts("transaction_date")).groupBy("client_id", "product_id", *dates).agg(
-        F.sum("revenue").alias("revenue"), F.sum(profit()).alias("profit"), F.count("order_id").alias("orders")
+    facts = clean.withColumns(date_parts("transaction_date")).select(
+        "client_id", "product_id", *dates, "revenue", profit().alias("profit"), F.col("order_id").isNotNull().cast("long").alias("orders")
     )
+    sums = [F.sum(c).alias(c) for c in ("revenue", "profit", "orders")]
     facts = join_groups(facts, products, "product_id", category)
     facts = facts.groupBy("client_id", *dates, *category, *category.values()).agg(*sums)
-    facts = join_groups(facts, clients, "client_id", client)
+    # Dealt by client alone, the rows are in place for the join with the clients too.
+    so_far = Window.partitionBy("client_id").orderBy(*category, *category.values(), *dates)
+    same, new = F.lit(True), {}
+    for c in (*category, *category.values()):
+        same = same & F.lag(c).over(so_far).eqNullSafe(F.col(c))
+    for name, date in zip(PERIODS, [None, *dates]):
+        same = same if date is None else same & F.lag(date).over(so_far).eqNullSafe(F.col(date))
+        first = F.row_number().over(so_far) == 1
+        new[f"new_{name}"] = (first | ~same).cast("long")
+    facts = join_groups(facts.withColumns(new), clients, "client_id", client)
+    flags = [*category, *category.values(), *client, *client.values()]
+    monthly = facts.groupBy(*dates, *flags).agg(*sums, *[F.sum(c).alias(c) for c in new])
     periods = [
-        F.struct(F.lit(name).alias("period"), *[(F.col(d) if i < n else F.lit(None).cast("int")).alias(d) for i, d in enumerate(dates)])
-        for n, name in enumerate(("all", "year", "quarter", "month"))
+        F.struct(
+            F.lit(name).alias("period"),
+            *[(F.col(d) if i < n else F.lit(None).cast("int")).alias(d) for i, d in enumerate(dates)],
+            F.col(f"new_{name}").alias("clients"),
+        )
+        for n, name in enumerate(PERIODS)
     ]
-    flags = [*category, *category.values(), *client, *client.values()]
-    facts = facts.select("client_id", F.explode(F.array(*periods)).alias("at"), *flags, "revenue", "profit", "orders")
-    group = ["period", *dates, *flags]
-    per_client = facts.select("client_id", "at.*", *flags, "revenue", "profit", "orders").groupBy("client_id", *group).agg(*sums)
-    return per_client.groupBy(*group).agg(
+    levels = monthly.select(F.explode(F.array(*periods)).alias("at"), *flags, "revenue", "profit", "orders")
+    return levels.select("at.*", *flags, "revenue", "profit", "orders").groupBy("period", *dates, *flags).agg(
         F.sum("revenue").cast("decimal(28,2)").alias("total_revenue"),
         F.sum("profit").cast("decimal(29,2)").alias("total_profit"),
         F.sum("orders").alias("orders"),
-        F.count("client_id").alias("clients"),
+        F.sum("clients").alias("clients"),
     ).select(*CUBE_COLUMNS)
 
 

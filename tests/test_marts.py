@@ -6,6 +6,7 @@ from rowcheck import assert_same_rows, data_dir, register_views
 
 from terrace.operators.marts import MART_COLUMNS, business_mart, monthly_kpis
 from terrace.plans import marts, reference
+from terrace.plans.dashboards import dashboard_cube
 
 D = Decimal
 
@@ -105,3 +106,18 @@ def test_growth_skips_empty_months_and_flips_on_negative_previous(spark):
     assert out[("B", 2)].revenue_growth_pct == D("-150.00")
     assert out[("C", 2)].revenue_growth_pct is None
     assert out[("A", 1)].prev_month_revenue is None
+
+
+def test_the_cube_repeats_rows_for_its_levels_only_after_the_joins(spark):
+    fact = _fact(
+        spark,
+        [(n, 1, n, dt.date(2024, 2 * n - 1, 5), D("5.00"), D("2.00"), 5, "completed", dt.date(2024, 6, 1)) for n in (1, 2)],
+    )
+    clients, products = _dims(spark, [(1, "A", "SMB", "EMEA"), (1, "A", "SMB", "APAC")], [(1, "Tea", "Food")])
+    cube = dashboard_cube(fact, clients, products)
+    joins = [line for line in cube._jdf.queryExecution().executedPlan().toString().splitlines() if "Join [" in line]
+    assert joins and not [line for line in joins if "by_" in line]
+    total = cube.where("period in ('all', 'year', 'quarter') and not by_region and by_segment and not by_category")
+    assert sorted((r.period, r.quarter, int(r.total_revenue), r.orders, r.clients) for r in total.collect()) == [
+        ("all", None, 20, 2, 1), ("quarter", 1, 20, 2, 1), ("year", None, 20, 2, 1),
+    ]
