@@ -1,5 +1,6 @@
 import datetime as dt
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -31,6 +32,14 @@ def test_a_batch_of_one_bucket_leaves_all_other_files_alone(spark, tmp_path):
     assert rows_of(read_current(spark, str(tmp_path), "kv")) == rows_of(table.withColumn("v", F.when(F.col("k") == 7, "new").otherwise("old")))
 
 
+def test_merges_that_touch_every_bucket_leave_a_table_of_one_version(spark, tmp_path):
+    table = spark.createDataFrame([(None, "kept"), *((k, "old") for k in range(200))], KV)
+    for n in range(3):
+        path = merge_table(spark.range(200).selectExpr("id AS k", f"'{n}' AS v"), str(tmp_path), "kv", ["k"], seed=table)
+    assert len(re.findall(r"v\d{20}-", path)) == 1
+    assert rows_of(spark.read.parquet(path)) == rows_of(table.withColumn("v", F.when(F.col("k").isNull(), "kept").otherwise("2")))
+
+
 @pytest.mark.parametrize("seeded", [True, False])
 def test_many_merges_equal_merges_of_the_whole_table(spark, tmp_path, seeded):
     r = random.Random(3)
