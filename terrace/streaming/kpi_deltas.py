@@ -1,35 +1,30 @@
 """Incremental monthly KPI summary over a stream of fact rows.
 
-Work per micro-batch is proportional to the batch, not to the table:
-
-1. ``applyInPandasWithState`` keyed by ``order_id`` keeps each order's
-   surviving row (latest ``load_date``, ties by the greatest remaining
-   columns, NULL lowest) in Spark's state store.  When a new row beats the
-   survivor it emits two signed rows: ``-1`` for the old survivor and ``+1``
-   for the new one.
-2. ``foreachBatch`` joins the signed rows to the dimensions, applies the
-   mart's NULL filter and measures, sums the signed contributions per
-   (client name, year, month, quarter) and adds them to a small totals
-   table (one row per client and month).
+Joins and measures are worked out for changed orders only:
+
+1. Every order's surviving row (latest ``load_date``, ties by the greatest
+   remaining columns, NULL lowest) is kept in a table, with the micro-batch that
+   brought it and the survivor that it replaced.
+2. What changed in a micro-batch is joined to the dimensions as signed rows, ``+1``
+   for a new survivor and ``-1`` for the one replaced.  They go through the mart's
+   NULL filter and measures and are added to a small totals table (one row per
+   client name and month).
 3. The summary (sums, means, previous month, growth) is derived from the
    totals table, whose size does not grow with the fact.
 
 Every version of the totals table records the id of the micro-batch it
-includes, so a micro-batch replayed after a failure is not added twice: its
-rows are only read, which moves the state store on, and the summary is derived
-again from the totals.
+includes, so a micro-batch replayed after a failure is not added twice. One that
+stopped before its totals finds its own survivors and derives the same signed
+rows from them.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from terrace.functions.columns import date_parts, is_completed, profit, profit_margin_pct
-from terrace.operators.clean import filter_date_range
+from terrace.operators.clean import filter_date_range, keep_greatest_per_key
 from terrace.operators.joins import left_join_dimension
 from terrace.operators.marts import CLIENT_ATTRIBUTES, PRODUCT_ATTRIBUTES, REQUIRED_FOR_MART, with_previous_period
 from terrace.sinks.tables import read_current, replace_table
@@ -38,43 +33,27 @@ from terrace.streaming.common import drain, file_stream, landed_schema
 GROUP = ("client_name", "year", "month", "quarter")
 
 
-def survivor_deltas(row_type: T.StructType, recency: str = "load_date"):
-    """The state function: keep the best row per order and emit signed changes.
-
-    The returned function refers only to its closure and to pandas, so it is
-    shipped to the Python workers by value and needs no import of this package
-    there.
-    """
-    columns = [f.name for f in row_type.fields]
-    integral = [isinstance(f.dataType, (T.IntegerType, T.ShortType, T.ByteType)) for f in row_type.fields]
-    rest = [i for i, c in enumerate(columns) if c not in ("order_id", recency)]
-    order = [columns.index(recency)] + rest
-
-    def update(key, batches, state):
-        def value(v, whole):
-            # NaN and NaT are NULL; integer columns come back as floats when they hold NULLs.
-            if v is None or v is pd.NaT or (isinstance(v, float) and v != v):
-                return None
-            return int(v) if whole else v
-
-        def rank(row):
-            return tuple((row[i] is not None, row[i]) for i in order)
-
-        best = tuple(state.get) if state.exists else None
-        old = best
-        for pdf in batches:
-            for raw in pdf[columns].itertuples(index=False, name=None):
-                row = tuple(value(v, whole) for v, whole in zip(raw, integral))
-                if best is None or rank(row) > rank(best):
-                    best = row
-        if best is None or best == old:
-            return
-        state.update(best)
-        out = [(-1, *old)] if old is not None else []
-        out.append((1, *best))
-        yield pd.DataFrame(out, columns=["_sign", *columns])
-
-    return update
+def order_survivors(known: DataFrame | None, rows: DataFrame, batch_id: int) -> DataFrame:
+    """The survivors after ``rows``, with the ``_batch`` that brought each and the row it ``_replaced``."""
+    columns = rows.columns
+    best = keep_greatest_per_key(rows, ["order_id"], first=["load_date"]).select(
+        "*", F.lit(None).cast(rows.schema).alias("_replaced"), F.lit(batch_id).cast("bigint").alias("_batch")
+    )
+    if known is None:
+        return best
+    both = known.withColumn("_known", F.lit(True)).unionByName(best.withColumn("_known", F.lit(False)))
+    rest = [c for c in columns if c not in ("order_id", "load_date")]
+    by_order = Window.partitionBy("order_id").orderBy(*[F.col(c).desc_nulls_last() for c in ("load_date", *rest, "_known")])
+    ranked = both.select("*", F.row_number().over(by_order).alias("_rank"), F.lead(F.struct(*columns)).over(by_order).alias("_next"))
+    replaced = F.when(F.col("_known"), F.col("_replaced")).otherwise(F.col("_next"))
+    return ranked.where("_rank = 1").select(*columns, replaced.alias("_replaced"), "_batch")
+
+
+def survivor_deltas(survivors: DataFrame, batch_id: int) -> DataFrame:
+    """What a micro-batch changed: its survivors with ``_sign`` 1 and those they replaced with -1."""
+    changed = survivors.where(F.col("_batch") == batch_id)
+    new = changed.drop("_replaced", "_batch").withColumn("_sign", F.lit(1))
+    return new.unionByName(changed.where("_replaced is not null").select("_replaced.*", F.lit(-1).alias("_sign")))
 
 
 def _signed_totals(deltas: DataFrame, clients: DataFrame, products: DataFrame) -> DataFrame:
@@ -178,35 +157,23 @@ def stream_kpi_summary_incremental(
     fact_columns=None,
     max_files_per_trigger: int | None = 3,
 ) -> DataFrame:
-    """Keep ``mart_kpi_summary`` current from fact files with per-batch work only; returns it."""
+    """Keep ``mart_kpi_summary`` current from fact files as they arrive; returns it."""
     schema = landed_schema(spark, landed)
     stream = file_stream(spark, landed, schema, max_files_per_trigger)
     columns = list(fact_columns or stream.columns)
     rows = filter_date_range(stream.select(*columns), "transaction_date", start, end)
-    fields = {f.name: f for f in schema.fields}
-    # pandas turns a bigint column that holds NULLs into floats; decimals keep every digit.
-    exact = {c: T.DecimalType(19, 0) for c in columns if isinstance(fields[c].dataType, T.LongType)}
-    row_type = T.StructType([T.StructField(c, exact.get(c, fields[c].dataType)) for c in columns])
-    out_type = T.StructType([T.StructField("_sign", T.IntegerType())] + list(row_type.fields))
-    deltas = (
-        rows.withColumns({c: F.col(c).cast(t) for c, t in exact.items()})
-        .groupBy("order_id")
-        .applyInPandasWithState(survivor_deltas(row_type), out_type, row_type, "append", GroupStateTimeout.NoTimeout)
-        .withColumns({c: F.col(c).cast("bigint") for c in exact})
-    )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         current = read_current(spark, root, "kpi_totals")
         last = None if current is None else current.agg(F.max("_batch")).first()[0]
-        if last is not None and last >= batch_id:
-            # The totals hold this batch already, but the state store needs every partition to be read.
-            batch.write.format("noop").mode("overwrite").save()
-            totals = current.drop("_batch")
-        else:
-            added = _add_totals(None if current is None else current.drop("_batch"), _signed_totals(batch, clients, products))
+        totals = None if current is None else current.drop("_batch")
+        if last is None or last < batch_id:
+            survivors = order_survivors(read_current(spark, root, "order_survivors"), batch, batch_id)
+            survivors = spark.read.parquet(replace_table(survivors, root, "order_survivors"))
+            added = _add_totals(totals, _signed_totals(survivor_deltas(survivors, batch_id), clients, products))
             path = replace_table(added.withColumn("_batch", F.lit(batch_id).cast("bigint")), root, "kpi_totals")
-            totals = spark.read.parquet(path)
+            totals = spark.read.parquet(path).drop("_batch")
         replace_table(summary_from_totals(totals), root, "mart_kpi_summary")
 
-    drain(deltas, checkpoint, apply)
+    drain(rows, checkpoint, apply)
     return read_current(spark, root, "mart_kpi_summary")
