@@ -1,7 +1,7 @@
 """Near-duplicate texts by weighted MinHash.
 
 A text is the set of its runs of five words. A run weighs its count times its
-inverse document frequency. Improved consistent weighted sampling (Ioffe, 2010)
+inverse document frequency, counted over all texts. Improved consistent weighted sampling (Ioffe, 2010)
 draws samples on which two texts agree with a probability equal to their
 weighted Jaccard similarity. Texts that agree on all samples of a band are
 candidates, the exact weighted similarity decides, and connected texts form a
@@ -41,11 +41,10 @@ LEADERS = 4
 GROUP_TEXTS, GROUP_BYTES = 2000, 16 << 20
 #: Texts on either side of a block of pairs, and runs that it is compared by at a time.
 _BLOCK, _RUNS = 500, 1024
-#: Runs in a larger share of the texts weigh less.
-COMMON = 0.05
-#: A task reports the runs in this share of the texts that it reads at a time.
-REPORTED = 0.01
-_GROUP_BYTES = 32 << 20
+#: Runs are hashed to so many cells; those of a cell share their document frequency. A task reports a block of cells in one row.
+FREQUENCY_CELLS, _CELL_BLOCK = 1 << 22, 1 << 14
+#: Steps between the weight of a run in a single text, 2, and that of a run in all texts, 1.
+STEPS = 63
 _CELLS = 1 << 14
 #: Bits of the map that says which texts may have to be compared: 16 MB for any number of texts.
 _PLACES = 1 << 27
@@ -58,56 +57,55 @@ def _batches(groups: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             yield batch, first, data, offsets
 
 
-def _local_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs in at least two and a share of ``REPORTED`` of the texts read at a time, with their number."""
-    held, texts, size = [], 0, 0
-
-    def report() -> pa.RecordBatch:
-        runs, counts = np.unique(np.concatenate(held), return_counts=True)
-        often = counts >= max(2, REPORTED * texts)
-        return pa.RecordBatch.from_arrays([pa.array(runs[often].view(np.int64)), pa.array(counts[often])], ["run", "n"])
-
+def _cell_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts of a task have a run in each cell, by block of cells."""
+    texts = np.zeros(FREQUENCY_CELLS, np.uint32)
     for _, _, data, offsets in _batches(batches):
-        held.append(shingles(data, offsets, WORDS)[1])
-        texts, size = texts + len(offsets) - 1, size + len(data)
-        if size >= _GROUP_BYTES:
-            yield report()
-            held, texts, size = [], 0, 0
-    if held:
-        yield report()
-
-
-def run_weights(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Runs that more than a share of ``COMMON`` of all texts hold, sorted, and their weights.
-
-    Every other run weighs 2, one in all texts 1. A count may lack up to
-    ``REPORTED`` of the texts. At most 1 / (COMMON - REPORTED) times the mean
-    number of runs in a text can be common, whatever the number of texts, so
-    the list fits the driver and every task.
+        cells, n = np.unique(shingles(data, offsets, WORDS)[1] % _U(FREQUENCY_CELLS), return_counts=True)
+        texts[cells] += n.astype(np.uint32)
+    blocks = texts.reshape(-1, _CELL_BLOCK)
+    used = np.flatnonzero(blocks.any(axis=1))
+    # Most counts are small, so a block takes the narrowest numbers that hold its own.
+    packed = [blocks[i].astype(np.min_scalar_type(blocks[i].max())).tobytes() for i in used]
+    yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(packed, pa.binary())], ["block", "texts"])
+
+
+def _cell_steps(total: int, counted: pa.Table) -> pa.Table:
+    """The steps of a block of cells from its counts in all tasks: 0 for a single text, ``STEPS`` for all ``total``."""
+    texts = np.zeros(_CELL_BLOCK)
+    for packed in counted["texts"]:
+        texts += np.frombuffer(packed.as_buffer(), f"u{len(packed.as_buffer()) // _CELL_BLOCK}")
+    share = np.log(np.clip(texts, 1, total)) / np.log(max(total, 2))
+    steps = np.rint(STEPS * share).astype(np.uint8)
+    return pa.table({"block": counted["block"][:1], "steps": pa.array([steps.tobytes()], pa.binary())})
+
+
+def run_weights(texts: DataFrame) -> np.ndarray:
+    """For each cell of runs, by how many of ``STEPS`` its document frequency lowers their weight.
+
+    The inverse document frequency of a run in ``n`` of ``N`` texts is
+    ``2 - log(n) / log(N)``. All runs of all texts are counted. As in Spark's
+    ``HashingTF``, terms are hashed to a fixed number of cells, so the table
+    has 4 MB for any number of texts.
     """
     total = texts.count()
-    found = (
-        texts.select("text").mapInArrow(_local_counts, "run bigint, n bigint")
-        .groupBy("run").agg(F.sum("n").alias("n")).where(F.col("n") > COMMON * total).orderBy("run").toPandas()
-    )
-    share = np.minimum(found["n"].to_numpy(float) / max(total, 1), 1.0)
-    return found["run"].to_numpy(np.int64).view(_U), 1 + np.log(share) / np.log(COMMON)
+    counts = texts.select("text").mapInArrow(_cell_counts, "block bigint, texts binary")
+    blocks = counts.groupBy("block").applyInArrow(lambda counted: _cell_steps(total, counted), "block bigint, steps binary")
+    steps = np.zeros((FREQUENCY_CELLS // _CELL_BLOCK, _CELL_BLOCK), np.uint8)
+    for block, found in blocks.toLocalIterator():
+        steps[block] = np.frombuffer(found, np.uint8)
+    return steps.ravel()
 
 
-def weights_of(runs: np.ndarray, counts: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    weight = np.full(len(runs), 2.0)
-    if len(common[0]):
-        at = np.minimum(np.searchsorted(common[0], runs), len(common[0]) - 1)
-        weight = np.where(common[0][at] == runs, common[1][at], weight)
-    return weight * counts
+def weights_of(runs: np.ndarray, counts: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    return (2 - steps[runs % _U(FREQUENCY_CELLS)] / STEPS) * counts
 
 
 class WeightedSampler:
     """Consistent weighted samples from tables of random variates.
 
     A run and a sample number pick one cell of each table. A sample is the run
-    with the least value of ``a`` in Ioffe's notation and its step ``t``; equal
-    values go to the smaller run.
+    with the least value of ``a`` in Ioffe's notation and its step ``t``.
     """
 
     def __init__(self, samples: int = BANDS * PER_BAND, seed: int = 1):
@@ -116,33 +114,34 @@ class WeightedSampler:
         u = u.reshape(5, _CELLS)
         self.r, self.c, self.b = -np.log(u[0] * u[1]), -np.log(u[2] * u[3]), u[4]
         self.factors = mixed_bits(np.arange(samples, dtype=_U) + _U(77)) | _U(1)
-        self.usual_step, usual = self._draw(np.arange(_CELLS), 2.0)
-        self.usual = usual
+        #: What a run that stands once in a text draws, by its steps and cell.
+        self.once = np.stack([self._draw(np.arange(_CELLS), 2 - k / STEPS) for k in range(STEPS + 1)]).ravel()
 
-    def _draw(self, cell: np.ndarray, weight: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
-        """Steps, and the values of ``a`` in the upper half of a number whose lower half is free."""
+    def _draw(self, cell: np.ndarray, weight: np.ndarray | float) -> np.ndarray:
+        """The values of ``a`` in the upper half of a number and the mixed steps ``t`` in the lower half."""
         r, b = self.r[cell], self.b[cell]
         step = np.floor(np.log(weight) / r + b)
         a = self.c[cell] * np.exp(-r * (step - b) - r)
-        return step.astype(np.int64), a.astype(np.float32).view(np.uint32).astype(_U) << _U(32)
+        mixed = step.astype(np.int64).astype(_U) * _U(0x9E3779B1) & _U(0xFFFFFFFF)
+        return a.astype(np.float32).view(np.uint32).astype(_U) << _U(32) | mixed
 
-    def samples(self, runs: np.ndarray, weights: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    def samples(self, runs: np.ndarray, counts: np.ndarray, steps: np.ndarray, firsts: np.ndarray) -> np.ndarray:
         """For each text, which begins at one of ``firsts``, the identity of every sample."""
         out = np.empty((len(firsts), len(self.factors)), np.uint32)
         name = mixed_bits(runs) >> _U(32)
-        other = np.flatnonzero(weights != 2.0)
+        row = steps[runs % _U(FREQUENCY_CELLS)].astype(np.int64) * _CELLS
+        more = np.flatnonzero(counts > 1)
+        weights = weights_of(runs[more], counts[more], steps)
         for k, factor in enumerate(self.factors):
             cell = ((runs * factor) >> _U(50)).astype(np.int64)
-            drawn = self.usual[cell] | name
-            if len(other):
-                step, a = self._draw(cell[other], weights[other])
-                moved = (step - self.usual_step[cell[other]]).astype(_U) * _U(0x9E3779B1)
-                drawn[other] = a | ((name[other] ^ moved) & _U(0xFFFFFFFF))
-            out[:, k] = np.minimum.reduceat(drawn, firsts) & _U(0xFFFFFFFF)
+            drawn = self.once[row + cell]
+            if len(more):
+                drawn[more] = self._draw(cell[more], weights)
+            out[:, k] = np.minimum.reduceat(drawn ^ name, firsts) & _U(0xFFFFFFFF)
         return out
 
 
-def _signatures(common: tuple[np.ndarray, np.ndarray], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _signatures(steps: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes and band keys of each text that has a word."""
     sampler = WeightedSampler()
     powers = mixed_bits(np.arange(PER_BAND, dtype=_U) + _U(5)) | _U(1)
@@ -151,7 +150,7 @@ def _signatures(common: tuple[np.ndarray, np.ndarray], batches: Iterator[pa.Reco
         if not len(rows):
             continue
         firsts = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
-        drawn = sampler.samples(runs, weights_of(runs, counts, common), firsts).astype(_U)
+        drawn = sampler.samples(runs, counts, steps, firsts).astype(_U)
         bands = (drawn.reshape(-1, BANDS, PER_BAND) * powers).sum(axis=2, dtype=_U) + np.arange(BANDS, dtype=_U)
         keys = pa.FixedSizeListArray.from_arrays(pa.array(mixed_bits(bands).view(np.int64).ravel()), BANDS)
         nodes = batch.column("node").take(pa.array(first + rows[firsts]))
@@ -159,13 +158,13 @@ def _signatures(common: tuple[np.ndarray, np.ndarray], batches: Iterator[pa.Reco
         yield pa.RecordBatch.from_arrays([nodes, size, keys.cast(pa.list_(pa.int64()))], ["node", "bytes", "bands"])
 
 
-def _similarities(common: tuple[np.ndarray, np.ndarray], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _similarities(steps: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The exact weighted Jaccard similarity of ``text`` and ``other`` in each row."""
 
     def weighed(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for _, data, offsets in slices(column):
             rows, runs, counts = shingles(data, offsets, WORDS)
-            weights = weights_of(runs, counts, common)
+            weights = weights_of(runs, counts, steps)
             ends = np.searchsorted(rows, np.arange(len(offsets)))
             for i, j in zip(ends[:-1], ends[1:]):
                 yield runs[i:j], weights[i:j]
@@ -179,12 +178,12 @@ def _similarities(common: tuple[np.ndarray, np.ndarray], batches: Iterator[pa.Re
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(found, pa.float64())], ["a", "b", "similarity"])
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, steps: np.ndarray) -> DataFrame:
     """``pairs`` (``a``, ``b``) with their similarity; ``texts`` has one row a node."""
     joined = pairs.join(texts.select(F.col("node").alias("a"), "text"), "a").join(
         texts.select(F.col("node").alias("b"), F.col("text").alias("other")), "b"
     )
-    return written(joined.mapInArrow(partial(_similarities, common), "a binary, b binary, similarity double"), "duplicate-pairs")
+    return written(joined.mapInArrow(partial(_similarities, steps), "a binary, b binary, similarity double"), "duplicate-pairs")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -248,7 +247,7 @@ def candidate_pairs(shared: DataFrame) -> DataFrame:
     )
 
 
-def _linked(common: tuple[np.ndarray, np.ndarray], block: pa.Table) -> pa.Table:
+def _linked(steps: np.ndarray, block: pa.Table) -> pa.Table:
     """``node`` and ``root`` of the texts of ``block`` that are similar to others, after a comparison of all its pairs.
 
     The k-th copy of a run in a text is a column of a matrix with a row for each
@@ -258,7 +257,7 @@ def _linked(common: tuple[np.ndarray, np.ndarray], block: pa.Table) -> pa.Table:
     for first, data, offsets in slices(block["text"].combine_chunks()):
         rows, runs, counts = shingles(data, offsets, WORDS)
         nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        weights = weights_of(runs, np.ones(len(runs)), common)
+        weights = weights_of(runs, np.ones(len(runs)), steps)
         found.append((np.repeat(rows, counts) + first, np.repeat(runs, counts) | nth.astype(_U) << _U(44), np.repeat(weights, counts)))
     rows, runs, weights = map(np.concatenate, zip(*found))
     n = len(block)
@@ -288,7 +287,7 @@ def _linked(common: tuple[np.ndarray, np.ndarray], block: pa.Table) -> pa.Table:
     return pa.table({"node": nodes.take(pa.array(more)), "root": nodes.take(pa.array(least[more]))})
 
 
-def open_links(shared: DataFrame, roots: DataFrame, texts: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+def open_links(shared: DataFrame, roots: DataFrame, texts: DataFrame, steps: np.ndarray) -> DataFrame:
     """Links (``node``, ``root``) between texts that share a band, but are in different classes of ``roots``.
 
     One text of each such pair is outside the band's largest class, so those
@@ -311,7 +310,7 @@ def open_links(shared: DataFrame, roots: DataFrame, texts: DataFrame, common: tu
     # Once written, their size is known; if they are few, Spark sends them to the texts and not the texts to them.
     members = written(outside.unionByName(dealt(placed, "y", "n", "x", "outside")).distinct(), "duplicate-members")
     blocks = members.join(texts, "node").groupBy("band", "x", "y")
-    return written(blocks.applyInArrow(lambda block: _linked(common, block), "node binary, root binary"), "duplicate-links")
+    return written(blocks.applyInArrow(lambda block: _linked(steps, block), "node binary, root binary"), "duplicate-links")
 
 
 def may_be_in(nodes: DataFrame, node: Column) -> Column:
@@ -340,23 +339,23 @@ def may_be_in(nodes: DataFrame, node: Column) -> Column:
 def duplicate_classes(docs: DataFrame) -> DataFrame:
     """``node`` and ``root`` of every text with a near duplicate that isn't its root; ``node`` is ``text_key(text)``."""
     texts = docs.select(text_key(docs["text"]).alias("node"), docs["text"].alias("text")).where("text is not null")
-    common = run_weights(texts)
-    signed = texts.mapInArrow(partial(_signatures, common), "node binary, bytes bigint, bands array<bigint>")
+    steps = run_weights(texts)
+    signed = texts.mapInArrow(partial(_signatures, steps), "node binary, bytes bigint, bands array<bigint>")
     signed = written(signed.dropDuplicates(["node"]), "duplicate-signatures")
     shared = shared_bands(signed.select("node", "bytes", F.explode("bands").alias("band")))
     groups = candidate_groups(shared)
     # Only texts that may be needed are shuffled.
     likely = texts.where(may_be_in(groups, texts["node"]))
     candidates = written(likely.join(groups, "node").dropDuplicates(["node"]), "duplicate-texts")
-    whole = candidates.where("whole").groupBy("group").applyInArrow(lambda group: _linked(common, group), "node binary, root binary")
+    whole = candidates.where("whole").groupBy("group").applyInArrow(lambda group: _linked(steps, group), "node binary, root binary")
     classes = written(whole, "duplicate-classes")
     wide = candidates.where("not whole").select("node", "text")
     if wide.isEmpty():
         return classes
     shared = shared.join(groups.where("not whole"), "node", "left_semi")
     pairs = written(candidate_pairs(shared), "duplicate-candidates")
-    roots = components(_verified(pairs, wide, common).where(F.col("similarity") >= SIMILARITY))
-    more = open_links(shared, roots, wide, common)
+    roots = components(_verified(pairs, wide, steps).where(F.col("similarity") >= SIMILARITY))
+    more = open_links(shared, roots, wide, steps)
     return classes.unionByName(components(roots.unionByName(more).select(F.col("node").alias("a"), F.col("root").alias("b"))))
 
 

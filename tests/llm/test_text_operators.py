@@ -1,5 +1,6 @@
 import collections
 import hashlib
+import math
 import random
 import re
 
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from terrace.llm import decontaminate, grades, language, line_dedup, mix, near_duplicates, page_text, quality_rules, shards, warc
+from terrace.llm.bytetext import shingles
 from terrace.session import run_folder
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -84,7 +86,7 @@ def test_near_duplicates_form_classes(spark, no_docs):
 @pytest.mark.parametrize("group_texts", [2000, 3])
 def test_near_duplicates_are_those_of_a_comparison_of_all_pairs(spark, monkeypatch, group_texts):
     monkeypatch.setattr(near_duplicates, "GROUP_TEXTS", group_texts)
-    # Made-up texts with up to six changed words each; no run of words is in many of them, so all weigh the same.
+    # Made-up texts with up to six changed words each.
     r, texts = random.Random(3), []
     for base in range(30):
         for _ in range(r.choice([1, 2, 3, 6])):
@@ -93,10 +95,13 @@ def test_near_duplicates_are_those_of_a_comparison_of_all_pairs(spark, monkeypat
                 words[at] = f"changed{r.random()}"
             texts.append(words)
     runs = [collections.Counter(tuple(w[i : i + 5]) for i in range(len(w) - 4)) for w in texts]
+    found_in = collections.Counter(run for text in runs for run in text)
+    weight = {run: 2 - math.log(n) / math.log(len(texts)) for run, n in found_in.items()}
+    weighed = lambda counts: sum(weight[run] * n for run, n in counts.items())
     expected = list(range(len(texts)))
     for a in range(len(texts)):
         for b in range(a):
-            if (runs[a] & runs[b]).total() >= 0.8 * (runs[a] | runs[b]).total():
+            if weighed(runs[a] & runs[b]) >= 0.8 * weighed(runs[a] | runs[b]):
                 expected = [expected[b] if x == expected[a] else x for x in expected]
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     rows = near_duplicates.with_classes(docs).select("document.doc_id", "root").collect()
@@ -118,6 +123,19 @@ def test_near_duplicates_of_a_large_band_all_meet(spark, monkeypatch, group_text
     assert sorted(map(sorted, classes.values())) == [[2 * i, 2 * i + 1] for i in range(80)]
 
 
+@pytest.mark.parametrize("parts", [1, 7])
+def test_runs_weigh_by_the_number_of_texts_that_have_them(spark, parts):
+    # Made-up texts: one passage is in all of them, one in two and one in a single text.
+    texts = [prose(1, 5) + " " + prose(2 if i < 2 else 10 + i, 5) for i in range(40)]
+    steps = near_duplicates.run_weights(spark.createDataFrame([(t,) for t in texts], "text string").repartition(parts))
+    passages = "".join(prose(i, 5) for i in (1, 2, 12)).encode()
+    ends = np.cumsum([0] + [len(prose(i, 5).encode()) for i in (1, 2, 12)])
+    rows, runs, counts = shingles(np.frombuffer(passages, np.uint8), ends, 5)
+    assert rows.tolist() == [0, 1, 2]
+    expected = [1, 2 - math.log(2) / math.log(40), 2]
+    assert near_duplicates.weights_of(runs, counts, steps) == pytest.approx(expected, abs=0.01)
+
+
 def test_texts_that_share_all_bands_meet_the_same_leaders(spark):
     n, bands = 300, near_duplicates.BANDS
     shared = spark.range(n * bands).select((F.col("id") % n).alias("node"), F.floor(F.col("id") / n).alias("band"), F.lit(n).alias("n"))
