@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__)))))
 
 import corpus_pipeline
+from madeup import prose
+
 from terrace.llm import near_duplicates
 
 
@@ -35,3 +37,11 @@ def test_each_class_keeps_its_first_document(spark, odd_docs, repeats):
     found = [last if r.doc_id is None else r.doc_id for r in kept.where("text is not null").collect()]
     assert sorted(found) == sorted(expected.values()) and kept.columns == docs.columns
     assert kept.where("text is null").count() == docs.where("text is null").count()
+
+
+def test_shared_passages_count_less_the_more_texts_have_them(spark):
+    # Made-up texts: eight share 82% of their runs of words, but only 79% of the weight, as the other runs are in one text each.
+    shared = prose(1, 104)
+    texts = [f"{shared} {prose(100 + i, 11)}" for i in range(8)] + [prose(1000 + i) for i in range(192)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert corpus_pipeline.deduplicate(spark, docs, "").count() == 200
