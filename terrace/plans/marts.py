@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from terrace.functions.columns import as_date
 from terrace.operators.clean import counted, filter_date_range, latest_per_key, preview, require_not_null
 from terrace.operators.marts import REQUIRED_FOR_MART, enrich, monthly_kpis
 from terrace.session import table_folder
@@ -138,17 +140,24 @@ def monthly_kpi_by_region_segment_job(spark: SparkSession, data_dir: str) -> Dat
 def client_lifetime_kpis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lifetime totals per client id: first and last dates, sums and distinct counts.
 
-    Repeated dimension rows double the sums but not the distinct counts.
+    Repeated dimension rows double the sums but not the distinct counts. The rows
+    of an order are copies of one fact row and leave the mart next to each other,
+    sorted by order, so each order becomes one row first. A client's months are
+    bits of one number a year. So no table of distinct values is held in memory.
     """
-    mart = mart_rows(spark, data_dir)
-    return mart.groupBy("client_id").agg(
+    # The greatest struct is found in sorted rows; single columns would need a hash table of all orders of a task.
+    order = F.max(F.struct("client_id", "transaction_date", "year", "month", "is_completed")).alias("_order")
+    orders = mart_rows(spark, data_dir).groupBy("order_id").agg(order, F.sum("revenue").alias("revenue"), F.sum("profit").alias("profit"))
+    years = range(as_date(MART_START).year, as_date(MART_END).year + 1)
+    months = [F.coalesce(F.bit_count(F.bit_or(F.when(F.col("year") == y, F.expr("shiftleft(1, month)")))), F.lit(0)) for y in years]
+    return orders.select("order_id", "_order.*", "revenue", "profit").groupBy("client_id").agg(
         F.min("transaction_date").alias("first_date"),
         F.max("transaction_date").alias("last_date"),
-        F.sum("revenue").alias("total_revenue"),
-        F.sum("profit").alias("total_profit"),
-        F.count_distinct("order_id").alias("total_orders"),
-        F.count_distinct("year", "month").alias("active_months"),
-        F.count_distinct(F.when(F.col("is_completed") == 1, F.col("order_id"))).alias("completed_orders"),
+        F.sum("revenue").cast("decimal(28,2)").alias("total_revenue"),
+        F.sum("profit").cast("decimal(29,2)").alias("total_profit"),
+        F.count("order_id").alias("total_orders"),
+        reduce(Column.__add__, months).cast("bigint").alias("active_months"),
+        F.count(F.when(F.col("is_completed") == 1, F.col("order_id"))).alias("completed_orders"),
     )
 
 

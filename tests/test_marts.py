@@ -121,3 +121,19 @@ def test_the_cube_repeats_rows_for_its_levels_only_after_the_joins(spark):
     assert sorted((r.period, r.quarter, int(r.total_revenue), r.orders, r.clients) for r in total.collect()) == [
         ("all", None, 20, 2, 1), ("quarter", 1, 20, 2, 1), ("year", None, 20, 2, 1),
     ]
+
+
+def test_lifetime_kpis_count_orders_and_months_once_without_a_table_of_distinct_values(spark, tmp_path):
+    def row(order, client, day, status="completed"):
+        return (order, client, 1, day, D("5.00"), None if order == 2 else D("2.00"), 5, status, dt.date(2024, 12, 31))
+
+    march, april, last = dt.date(2019, 3, 5), dt.date(2019, 4, 5), dt.date(2024, 12, 31)
+    rows = [row(1, 7, march), row(2, 7, march, "pending"), row(3, 7, last), row(None, 7, april), row(4, 8, april)]
+    clients, products = _dims(spark, [(7, "A", "SMB", "EMEA"), (7, "A", "SMB", "APAC")], [(1, "Tea", "Food")])
+    for name, table in (("fact_transactions", _fact(spark, rows)), ("dim_clients", clients), ("dim_products", products)):
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    kpis = marts.client_lifetime_kpis_job(spark, str(tmp_path))
+    assert "Expand" not in kpis._jdf.queryExecution().executedPlan().toString()
+    assert sorted(tuple(r) for r in kpis.collect()) == [
+        (7, march, last, D("40.00"), D("18.00"), 3, 3, 2), (8, april, april, D("5.00"), D("3.00"), 1, 1, 1),
+    ]
