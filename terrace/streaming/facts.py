@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from terrace.operators.clean import filter_date_range, keep_greatest_per_key, re
 from terrace.operators.marts import REQUIRED_FOR_MART, enrich, monthly_kpis
 from terrace.operators.quality import REPORT_SCHEMA
 from terrace.operators.upsert import plan_upsert
-from terrace.sinks.tables import read_current, replace_table
+from terrace.sinks.merge import MIN_BUCKETS, ROWS_PER_BUCKET
+from terrace.sinks.tables import read_current, replace_table, write_bucketed
 from terrace.streaming.common import drain, file_stream, landed_schema
 
 FACT_KEYS = ("order_id", "client_id")
@@ -31,21 +33,33 @@ def stream_source_to_fact(
     NULL-key source rows (kept per batch id, so a replay overwrites them).  Each
     micro-batch updates the state and rewrites the fact from the starting fact
     and the state; a later loser changes nothing, a later winner replaces.
+
+    The starting fact and the state are split by key in the same way. So the fact
+    is shuffled once, before the first micro-batch, and not in each.
     """
     schema = landed_schema(spark, landed)
     stream = file_stream(spark, landed, schema, max_files_per_trigger).select(*fact.columns)
     keyed = F.col("order_id").isNotNull() & F.col("client_id").isNotNull()
+    n_buckets = max(MIN_BUCKETS, fact.count() // ROWS_PER_BUCKET)
+
+    @cache
+    def first_fact() -> tuple[DataFrame, DataFrame]:
+        """The starting fact: rows with a key, split by it, and those without, which match nothing."""
+        without = replace_table(fact.filter(~keyed), root, "first_fact_without_key")
+        return write_bucketed(fact.filter(keyed), root, "first_fact", FACT_KEYS, n_buckets), spark.read.parquet(without)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        first, first_without_key = first_fact()
         batch.filter(~keyed).write.mode("overwrite").parquet(f"{root}/null_keyed/batch_id={batch_id}")
         state = read_current(spark, root, "source_winners")
         rows = batch.filter(keyed)
         merged = rows if state is None else state.unionByName(rows)
-        path = replace_table(keep_greatest_per_key(merged, FACT_KEYS, first=["load_date"]), root, "source_winners")
+        best = keep_greatest_per_key(merged.repartition(n_buckets, *FACT_KEYS), FACT_KEYS, first=["load_date"])
+        winners = write_bucketed(best, root, "source_winners", FACT_KEYS, n_buckets)
         null_keyed = spark.read.parquet(f"{root}/null_keyed").select(*fact.columns)
-        plan = plan_upsert(fact, spark.read.parquet(path).unionByName(null_keyed), FACT_KEYS, ["load_date"])
+        plan = plan_upsert(first, winners, FACT_KEYS, ["load_date"])
         try:
-            replace_table(plan.result, root, "fact_transactions")
+            replace_table(plan.result.unionByName(first_without_key).unionByName(null_keyed), root, "fact_transactions")
         finally:
             plan.release()
 

@@ -63,3 +63,23 @@ def test_a_micro_batch_rewrites_only_the_buckets_of_its_ids(spark, tmp_path):
     new = sorted(f.relative_to(root).parts[0] for f in set(root.rglob("*.parquet")) - files)
     assert new == ["change_winners", "silver_account_changes"]
     assert silver.where("first_name = 'made up'").count() >= 1 and silver.count() - before in (0, 1)
+
+
+def test_micro_batches_join_the_fact_without_a_shuffle(spark, tmp_path, monkeypatch):
+    from terrace.operators.upsert import upsert
+    from terrace.streaming import facts
+
+    fact, source = (read_table(spark, data_dir("sf0.001"), t) for t in ("fact_transactions", "source_transactions"))
+    landed, plans, plan_upsert = str(tmp_path / "landed"), [], facts.plan_upsert
+    source.repartition(2).write.parquet(landed)
+
+    def planned(*args):
+        plan = plan_upsert(*args)
+        plans.append(plan.result._jdf.queryExecution().executedPlan().toString())
+        return plan
+
+    monkeypatch.setattr(facts, "plan_upsert", planned)
+    found = facts.stream_source_to_fact(spark, landed, fact, str(tmp_path / "tables"), str(tmp_path / "checkpoint"), max_files_per_trigger=1)
+    assert len(plans) == 2 and not [p for p in plans if "Exchange hashpartitioning" in p]
+    assert not [t for t in spark.catalog.listTables() if not t.isTemporary]
+    assert_same_rows(found, [tuple(r) for r in upsert(fact, source, facts.FACT_KEYS, ["load_date"]).collect()])
