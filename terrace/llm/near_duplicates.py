@@ -71,10 +71,15 @@ def _cell_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cell_steps(total: int, counted: pa.Table) -> pa.Table:
-    """The steps of a block of cells from its counts in all tasks: 0 for a single text, ``STEPS`` for all ``total``."""
+    """The steps of a block of cells from its counts in all tasks: 0 for a single text, ``STEPS`` for all ``total``.
+
+    Most runs are in one text. So what the median cell has beyond one text comes
+    from runs that share it by chance, and is taken off every cell.
+    """
     texts = np.zeros(_CELL_BLOCK)
     for packed in counted["texts"]:
         texts += np.frombuffer(packed.as_buffer(), f"u{len(packed.as_buffer()) // _CELL_BLOCK}")
+    texts -= max(np.median(texts) - 1, 0)
     share = np.log(np.clip(texts, 1, total)) / np.log(max(total, 2))
     steps = np.rint(STEPS * share).astype(np.uint8)
     return pa.table({"block": counted["block"][:1], "steps": pa.array([steps.tobytes()], pa.binary())})
@@ -86,7 +91,8 @@ def run_weights(texts: DataFrame) -> np.ndarray:
     The inverse document frequency of a run in ``n`` of ``N`` texts is
     ``2 - log(n) / log(N)``. All runs of all texts are counted. As in Spark's
     ``HashingTF``, terms are hashed to a fixed number of cells, so the table
-    has 4 MB for any number of texts.
+    has 4 MB for any number of texts. With many texts all cells fill up; what
+    they hold by chance doesn't count, so rare runs keep their full weight.
     """
     total = texts.count()
     counts = texts.select("text").mapInArrow(_cell_counts, "block bigint, texts binary")

@@ -364,3 +364,12 @@ def test_passages_without_an_id_are_dropped_too(spark):
     benchmark = spark.createDataFrame([(None, prose(70)), (1, None)], "item_id long, text string")
     docs = spark.createDataFrame([(1, prose(70)), (2, prose(71)), (3, None)], "doc_id long, text string")
     assert sorted(r.doc_id for r in decontaminate.drop_contaminated(docs, benchmark).collect()) == [2, 3]
+
+
+def test_rare_runs_keep_their_weight_when_every_cell_is_shared():
+    # A block of a large table: each cell holds about 50 rare runs by chance, and one a run of half of the texts.
+    texts = np.full(near_duplicates._CELL_BLOCK, 50, np.uint16)
+    texts[7] = 5_000
+    counted = pa.table({"block": [0], "texts": pa.array([texts.tobytes()], pa.binary())})
+    steps = np.frombuffer(near_duplicates._cell_steps(10_000, counted)["steps"][0].as_py(), np.uint8)
+    assert steps[0] == 0 and steps[7] == round(near_duplicates.STEPS * np.log(4_951) / np.log(10_000))
